@@ -238,3 +238,107 @@ LIMIT 100
 def station_tmax_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of TMAX per station, exact count."""
     return weather.station_quantiles(readings(spark, data_dir), weather.TMAX, (0.5, 0.9))
+
+
+# ---------------------------------------------------------------- stored tables
+
+_SUMS = ("sum_tmin", "n_tmin", "sum_tmax", "n_tmax")
+STATION_MEANS_SCHEMA = (
+    "station_id STRING, sum_tmin DOUBLE, n_tmin BIGINT, sum_tmax DOUBLE, n_tmax BIGINT"
+)
+
+
+def _add_sums(df: DataFrame) -> DataFrame:
+    return df.groupBy("station_id").agg(*[F.sum(c).alias(c) for c in _SUMS])
+
+
+def station_means_store(spark: SparkSession, path: str):
+    """Per-station sums and counts, absorbing one batch per ingest file."""
+    from tessera.operators.store import KeyedStore
+
+    return KeyedStore(spark, path, _add_sums, "src_file")
+
+
+def station_means_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every ingest file's partial sums into a stored per-station table.
+
+    Files already merged are skipped, so a retry or restart changes nothing.
+    """
+    from tessera.session import work_dir
+
+    store = station_means_store(spark, work_dir(spark, "station_means_upsert"))
+    store.merge(weather.station_partial_sums(readings(spark, data_dir)))
+    stored = store.current(STATION_MEANS_SCHEMA)
+    return stored.select(
+        "station_id", *_SUMS,
+        F.when(F.col("n_tmin") > 0, F.col("sum_tmin") / F.col("n_tmin")).alias("mean_tmin"),
+        F.when(F.col("n_tmax") > 0, F.col("sum_tmax") / F.col("n_tmax")).alias("mean_tmax"),
+    )
+
+
+STATION_MEANS_UPSERT_SQL = f"""
+SELECT station_id,
+       CAST(coalesce(sum(CASE WHEN element = 'TMIN' THEN CAST(value AS DOUBLE) END), 0) AS DOUBLE) AS sum_tmin,
+       CAST(count(CASE WHEN element = 'TMIN' THEN 1 END) AS BIGINT) AS n_tmin,
+       CAST(coalesce(sum(CASE WHEN element = 'TMAX' THEN CAST(value AS DOUBLE) END), 0) AS DOUBLE) AS sum_tmax,
+       CAST(count(CASE WHEN element = 'TMAX' THEN 1 END) AS BIGINT) AS n_tmax,
+       avg(CASE WHEN element = 'TMIN' THEN CAST(value AS DOUBLE) END) AS mean_tmin,
+       avg(CASE WHEN element = 'TMAX' THEN CAST(value AS DOUBLE) END) AS mean_tmax
+FROM readings
+WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value, {_DECIMAL})
+GROUP BY station_id
+"""
+
+_LATEST_KEY = ("station_id", "obs_date", "element")
+LATEST_SCHEMA = (
+    "station_id STRING, obs_date STRING, element STRING, value STRING, "
+    "loaded_at TIMESTAMP_NTZ, src_file STRING, line_no BIGINT"
+)
+
+
+def _keep_latest(df: DataFrame) -> DataFrame:
+    # Struct order decides the winner: newest arrival, then file, then line.
+    winner = F.max(F.struct("loaded_at", "src_file", "line_no", "value")).alias("w")
+    return df.groupBy(*_LATEST_KEY).agg(winner).select(
+        *_LATEST_KEY, "w.value", "w.loaded_at", "w.src_file", "w.line_no"
+    )
+
+
+def readings_latest_store(spark: SparkSession, path: str):
+    """Latest delivered value per (station, day, element), one batch per ingest file."""
+    from tessera.operators.store import KeyedStore
+
+    return KeyedStore(spark, path, _keep_latest, "_batch")
+
+
+def latest_updates(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("element").isNotNull()).select(
+        *_LATEST_KEY, "value", "loaded_at", "src_file", "line_no", F.col("src_file").alias("_batch")
+    )
+
+
+def readings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every ingest file into a keyed table; newer deliveries replace older."""
+    from tessera.session import work_dir
+
+    store = readings_latest_store(spark, work_dir(spark, "readings_latest_upsert"))
+    store.merge(latest_updates(readings(spark, data_dir)))
+    return store.current(LATEST_SCHEMA).select(*LATEST_SCHEMA_COLUMNS)
+
+
+LATEST_SCHEMA_COLUMNS = ("station_id", "obs_date", "element", "value", "loaded_at", "src_file", "line_no")
+
+READINGS_LATEST_UPSERT_SQL = """
+SELECT station_id, obs_date, element, value, loaded_at, src_file, line_no
+FROM readings
+WHERE element IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY station_id, obs_date, element ORDER BY loaded_at DESC, src_file DESC, line_no DESC) = 1
+"""
+
+STATION_TMAX_MEAN_STREAM_SQL = f"""
+SELECT station_id, avg(CAST(value AS DOUBLE)) AS mean_tmax, CAST(count(*) AS BIGINT) AS n_tmax
+FROM readings
+WHERE element = 'TMAX' AND regexp_full_match(value, {_DECIMAL})
+GROUP BY station_id
+"""
