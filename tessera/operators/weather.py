@@ -301,3 +301,77 @@ def station_quantiles(
     )
     cols = [F.col("_q")[i].alias(f"p{round(p * 100)}_{name}") for i, p in enumerate(percentages)]
     return agg.select("station_id", f"n_{name}", *cols)
+
+
+def mark_late(
+    rows: DataFrame,
+    lateness_days: int = 30,
+    carried_max: Column | None = None,
+    bucket_micros: int = 3_600_000_000,
+) -> DataFrame:
+    """Flag rows that arrive too far behind the feed's event time.
+
+    ``rows`` has ``day`` (event DATE) and ``loaded_at``. Rows whose day is
+    after their arrival date are removed as future-dated. For each remaining
+    row, M is the latest ``day`` among rows that arrived strictly earlier
+    (and ``carried_max``, the progress of earlier batches); the row is
+    ``late`` when its day is more than ``lateness_days`` before M.
+
+    M is computed in two levels so no task sees the whole feed: a running
+    maximum over the small per-hour table of maxima for earlier hours, and a
+    window partitioned by arrival hour for earlier rows of the same hour.
+    """
+    t = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    kept = (
+        rows.where(F.col("day") <= F.to_date("loaded_at"))
+        .withColumn("_t", t)
+        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)))
+    )
+    per_bucket = kept.groupBy("_bucket").agg(F.max("day").alias("_bmax"))
+    from pyspark.sql import Window
+
+    earlier_buckets = per_bucket.select(
+        "_bucket",
+        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    same_bucket = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    marked = kept.join(earlier_buckets, "_bucket").withColumn("_within", F.max("day").over(same_bucket))
+    parts = [F.col("_before"), F.col("_within")]
+    if carried_max is not None:
+        parts.append(carried_max)
+    latest = F.greatest(*parts)
+    late = F.coalesce(F.col("day") < F.date_sub(latest, lateness_days), F.lit(False))
+    return marked.withColumn("late", late).drop("_t", "_bucket", "_before", "_within")
+
+
+def late_aware_partials(marked: DataFrame) -> DataFrame:
+    """Per station and year: sums and counts of kept TMIN/TMAX rows and dropped rows."""
+    kept = ~F.col("late")
+    return marked.groupBy("station_id", "year").agg(
+        F.sum(F.when(kept & (F.col("element") == TMIN), F.col("value")).otherwise(F.lit(0.0))).alias("sum_tmin"),
+        F.count(F.when(kept & (F.col("element") == TMIN), F.lit(1))).alias("n_tmin"),
+        F.sum(F.when(kept & (F.col("element") == TMAX), F.col("value")).otherwise(F.lit(0.0))).alias("sum_tmax"),
+        F.count(F.when(kept & (F.col("element") == TMAX), F.lit(1))).alias("n_tmax"),
+        F.count(F.when(F.col("late"), F.lit(1))).alias("n_dropped"),
+    )
+
+
+def late_aware_means(partials: DataFrame) -> DataFrame:
+    """Merge late-aware partials: means of kept rows and total dropped rows."""
+    merged = partials.groupBy("station_id", "year").agg(
+        *[F.sum(c).alias(c) for c in ("sum_tmin", "n_tmin", "sum_tmax", "n_tmax", "n_dropped")]
+    )
+    return merged.where((F.col("n_tmin") + F.col("n_tmax")) > 0).select(
+        "station_id", F.col("year").cast("int").alias("year"), *_means(merged),
+        F.col("n_dropped").cast("bigint").alias("n_dropped"),
+    )
+
+
+def dated_counted_readings(readings: DataFrame) -> DataFrame:
+    """TMIN/TMAX rows with a valid day: ``(station_id, element, value, year, day, loaded_at)``."""
+    counted = counted_readings(readings, MIN_MAX, keep=("obs_date", "loaded_at"))
+    return (
+        counted.withColumn("day", yyyymmdd_date("obs_date"))
+        .where(F.col("day").isNotNull())
+        .select("station_id", "element", "value", F.year("day").alias("year"), "day", "loaded_at")
+    )

@@ -342,3 +342,24 @@ FROM readings
 WHERE element = 'TMAX' AND regexp_full_match(value, {_DECIMAL})
 GROUP BY station_id
 """
+
+STATION_YEAR_MEANS_LATE_SQL = f"""
+WITH c AS (
+  SELECT station_id, element, CAST(value AS DOUBLE) AS v,
+         CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS d, loaded_at
+  FROM readings
+  WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value, {_DECIMAL})
+    AND regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+),
+k AS (SELECT * FROM c WHERE d <= CAST(loaded_at AS DATE)),
+t AS (SELECT loaded_at, max(d) AS md FROM k GROUP BY loaded_at),
+p AS (SELECT loaded_at, max(md) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM t),
+r AS (SELECT k.*, coalesce(k.d < p.m - INTERVAL 30 DAY, false) AS late FROM k JOIN p USING (loaded_at))
+SELECT station_id, CAST(year(d) AS INTEGER) AS year,
+       avg(v) FILTER (WHERE element = 'TMIN' AND NOT late) AS mean_tmin,
+       avg(v) FILTER (WHERE element = 'TMAX' AND NOT late) AS mean_tmax,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_dropped
+FROM r
+GROUP BY station_id, year
+HAVING count(*) FILTER (WHERE NOT late) > 0
+"""

@@ -40,3 +40,73 @@ def station_tmax_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "station_tmax_mean_stream")
     start_station_tmax_stream(spark, data_dir, out).awaitTermination()
     return station_tmax_result(spark, out)
+
+
+def _late_batch(out_dir: str, lateness_days: int):
+    """Process one micro-batch of the late-aware yearly means.
+
+    The event-time progress of earlier batches (the latest valid day seen)
+    is read from ``progress``; this batch's partial sums and its progress are
+    written under its batch id with an overwrite, so a replayed batch
+    replaces its first attempt.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = None
+        try:
+            before = spark.read.parquet(f"{out_dir}/progress").where(F.col("batch_id") < batch_id)
+            carried = before.agg(F.max("max_day").alias("m"))
+        except Exception:
+            carried = None
+        rows = weather.dated_counted_readings(batch)
+        if carried is not None:
+            rows = rows.crossJoin(F.broadcast(carried))
+            marked = weather.mark_late(rows, lateness_days, F.col("m")).drop("m")
+        else:
+            marked = weather.mark_late(rows, lateness_days)
+        marked = marked.persist()
+        weather.late_aware_partials(marked).write.mode("overwrite").parquet(
+            f"{out_dir}/partials/batch_id={batch_id}"
+        )
+        marked.agg(F.max("day").alias("max_day")).write.mode("overwrite").parquet(
+            f"{out_dir}/progress/batch_id={batch_id}"
+        )
+        marked.unpersist()
+
+    return run
+
+
+def start_year_means_late_stream(
+    spark: SparkSession, data_dir: str, out_dir: str, lateness_days: int = 30,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+):
+    """Yearly means that drop readings more than ``lateness_days`` behind event time.
+
+    Files are expected in arrival (``loaded_at``) order, as an ingest feed
+    delivers them; within a batch the exact per-row rule is applied.
+    """
+    feed = stream_table(spark, data_dir, "readings", max_files_per_trigger)
+    writer = (
+        feed.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+        .foreachBatch(_late_batch(out_dir, lateness_days))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def year_means_late_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    try:
+        partials = spark.read.parquet(f"{out_dir}/partials").drop("batch_id")
+    except Exception:
+        return spark.createDataFrame(
+            [], "station_id STRING, year INT, mean_tmin DOUBLE, mean_tmax DOUBLE, n_dropped BIGINT"
+        )
+    return weather.late_aware_means(partials)
+
+
+def station_year_means_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the feed as a stream and return the late-aware yearly means."""
+    out = work_dir(spark, "station_year_means_late")
+    start_year_means_late_stream(spark, data_dir, out).awaitTermination()
+    return year_means_late_result(spark, out)
