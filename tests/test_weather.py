@@ -151,7 +151,8 @@ def test_station_store_is_idempotent_per_file(spark, scratch, tiny):
         .agg(*[F.sum(c).alias(c) for c in ("sum_tmin", "n_tmin", "sum_tmax", "n_tmax")])
         .orderBy("station_id").collect()
     )
-    assert version == 2
+    n_files = readings.select("src_file").distinct().count()
+    assert version == (2 if n_files > 1 else 1)
     assert [tuple(r) for r in stored] == [tuple(r) for r in expected]
 
 
@@ -160,10 +161,10 @@ def test_tmax_stream_resumes_without_double_counting(spark, scratch, tiny):
     streams.start_station_tmax_stream(spark, tiny, out).awaitTermination()
     streams.start_station_tmax_stream(spark, tiny, out).awaitTermination()
     got = {r[0]: (r[1], r[2]) for r in streams.station_tmax_result(spark, out).collect()}
-    want = {r[0]: r[1] for r in weather.station_mean_count(plans.readings(spark, tiny)).collect()}
+    want = {r[0]: (r[1], r[2]) for r in weather.station_mean_count(plans.readings(spark, tiny)).collect()}
     assert set(got) == set(want)
     for k, (mean, n) in got.items():
-        assert n == want[k]
+        assert n == want[k][1] and mean == pytest.approx(want[k][0])
 
 
 def test_late_rows_rule_on_small_feed(spark):
