@@ -8,18 +8,25 @@ so only vectors of the model's own width ever reach the driver.
 
 from __future__ import annotations
 
+import sys
+
 import json
 import math
 from functools import reduce
 from operator import add
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Solver statistics run this module's functions on executors; shipping them
+# by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _x(i: int) -> Column:
     return F.col("features")[i]

@@ -74,18 +74,28 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Edges hash-partitioned by ``src`` and materialised for reuse across steps."""
+    """Distinct edges with their multiplicity, hash-partitioned by ``src`` and
+    materialised for reuse across steps.
+
+    Repeated links (and every copy of a repeated page record) collapse into
+    one weighted row, so a page delivered many times adds no rows per step.
+    """
     n = partitions or _partitions(edges)
-    return _materialise(edges.select("src", "dst").repartition(n, "src"))
+    weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
+    return _materialise(weighted.repartition(n, "src"))
 
 
 def inflow(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``(page, inflow)``: Σ rank(u)/out_degree(u) over edges u -> page."""
+    """``(page, inflow)``: Σ rank(u)/out_degree(u) over edges u -> page.
+
+    ``edges`` may carry a ``mult`` column (link occurrences per row).
+    """
     shares = ranks.where(F.col("out_degree") > 0).select(
         F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
+    weight = F.col("share") * F.col("mult") if "mult" in edges.columns else F.col("share")
     return edges.join(shares, "src").groupBy(F.col("dst").alias("page")).agg(
-        F.sum("share").alias("inflow")
+        F.sum(weight).alias("inflow")
     )
 
 

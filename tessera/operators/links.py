@@ -11,14 +11,21 @@ of anchors inside the article container in the same walk.
 
 from __future__ import annotations
 
+import sys
+
 from html.parser import HTMLParser
 from xml.parsers import expat
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+# The Arrow pass runs this module's functions on executors; shipping them by
+# value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters a page name may not contain.
 FORBIDDEN_NAME_CHARS = "~?|"
 

@@ -307,7 +307,7 @@ def mark_late(
     rows: DataFrame,
     lateness_days: int = 30,
     carried_max: Column | None = None,
-    bucket_micros: int = 3_600_000_000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Flag rows that arrive too far behind the feed's event time.
 
@@ -317,31 +317,39 @@ def mark_late(
     (and ``carried_max``, the progress of earlier batches); the row is
     ``late`` when its day is more than ``lateness_days`` before M.
 
-    M is computed in two levels so no task sees the whole feed: a running
-    maximum over the small per-hour table of maxima for earlier hours, and a
-    window partitioned by arrival hour for earlier rows of the same hour.
+    M depends only on the arrival time, so rows first collapse to one row
+    per distinct arrival time (copies of one delivery merge map-side). Those
+    are range-partitioned by time into balanced, ordered slices; a running
+    maximum runs inside each slice and the maxima of earlier slices come from
+    a table with one row per slice. No task holds more than one slice.
     """
-    t = F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    kept = (
-        rows.where(F.col("day") <= F.to_date("loaded_at"))
-        .withColumn("_t", t)
-        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)))
-    )
-    per_bucket = kept.groupBy("_bucket").agg(F.max("day").alias("_bmax"))
     from pyspark.sql import Window
 
-    earlier_buckets = per_bucket.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    from tessera.session import ensure_checkpoint_dir
+
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.where(F.col("day") <= F.to_date("loaded_at")).withColumn(
+        "_t", F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    )
+    per_time = kept.groupBy("_t").agg(F.max("day").alias("_tmax"))
+    ensure_checkpoint_dir(spark)
+    # Materialised so the slice boundaries stay fixed if a task is retried.
+    sliced = (
+        per_time.repartitionByRange(n, "_t").withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    slice_max = sliced.groupBy("_slice").agg(F.max("_tmax").alias("_smax"))
+    before = slice_max.select(
+        "_slice",
+        F.max("_smax").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    same_bucket = Window.partitionBy("_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    marked = kept.join(earlier_buckets, "_bucket").withColumn("_within", F.max("day").over(same_bucket))
-    parts = [F.col("_before"), F.col("_within")]
-    if carried_max is not None:
-        parts.append(carried_max)
-    latest = F.greatest(*parts)
-    late = F.coalesce(F.col("day") < F.date_sub(latest, lateness_days), F.lit(False))
-    return marked.withColumn("late", late).drop("_t", "_bucket", "_before", "_within")
+    earlier = Window.partitionBy("_slice").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    parts = [F.col("_before"), F.max("_tmax").over(earlier)]
+    latest = sliced.join(F.broadcast(before), "_slice").select("_t", F.greatest(*parts).alias("_m"))
+    marked = kept.join(latest, "_t")
+    bound = F.col("_m") if carried_max is None else F.greatest(F.col("_m"), carried_max)
+    late = F.coalesce(F.col("day") < F.date_sub(bound, lateness_days), F.lit(False))
+    return marked.withColumn("late", late).drop("_t", "_m")
 
 
 def late_aware_partials(marked: DataFrame) -> DataFrame:

@@ -36,24 +36,28 @@ def rejected_line_count(spark: SparkSession, data_dir: str) -> int:
 
 
 def checkpoint_graph(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(vertices, edges)`` of a checkpoint: vertices carry out_degree, rank, outlinks."""
+    """``(vertices, edges)`` of a checkpoint: vertices carry out_degree and rank.
+
+    Degrees and ranks are combined map-side; link lists are never gathered
+    per page, so a page repeated on many lines costs no more than its edges.
+    """
     edges = valid.select(F.col("page").alias("src"), F.explode("outlinks").alias("dst"))
-    lines = valid.select(
-        "page", F.size("outlinks").cast("bigint").alias("d"), F.col("rank").alias("r"),
-        F.col("outlinks").alias("l"),
-    )
+    lines = valid.select("page", F.size("outlinks").cast("bigint").alias("d"), F.col("rank").alias("r"))
     targets = edges.select(
-        F.col("dst").alias("page"), F.lit(0).cast("bigint").alias("d"),
-        F.lit(None).cast("double").alias("r"), F.lit(None).cast("array<string>").alias("l"),
+        F.col("dst").alias("page"), F.lit(0).cast("bigint").alias("d"), F.lit(None).cast("double").alias("r"),
     )
     vertices = lines.unionByName(targets).groupBy("page").agg(
         F.sum("d").alias("out_degree"),
         F.coalesce(F.max("r"), F.lit(0.0)).alias("rank"),
-        F.flatten(F.collect_list("l")).alias("outlinks"),
     )
     return vertices, edges
 
 
+def link_lists(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(page, outlinks)`` for writing a checkpoint; targets get empty lists."""
+    return graph.adjacency(vertices.select("page"), edges).select("page", "outlinks")
+
+
 def checkpoint_dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertex count, dangling vertex count and their total rank, in one row."""
     vertices, _ = checkpoint_graph(graph_state_parse(spark, data_dir))
@@ -84,7 +88,7 @@ def resume(spark: SparkSession, data_dir: str, remaining: int = 3, out_dir: str
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "position INT, page STRING, rank DOUBLE")
-    lists = vertices.select("page", "outlinks")
+    lists = link_lists(vertices, edges) if out_dir else None
     e = graph.prepare_edges(edges)
 
     def save(i: int, ranks: DataFrame) -> None:
