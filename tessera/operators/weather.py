@@ -94,26 +94,21 @@ def counted_readings(
     """
     if on_error not in ("skip", "fail"):
         raise ValueError("on_error must be 'skip' or 'fail'")
-    df = readings
+    counts = F.col("element").isin(*elements) & is_decimal_text("value")
     if on_error == "fail":
+        # One CASE predicate: the check cannot be split off and reordered
+        # behind the element filter, so every line is tested.
         unreadable = F.col("element").isNull() | (
             F.col("element").isin(*elements) & ~is_decimal_text("value")
         )
-        df = df.withColumn(
-            "value",
-            F.when(
-                unreadable,
-                F.raise_error(
-                    F.concat(
-                        F.lit("unparseable feed line: "),
-                        F.coalesce(F.col("station_id"), F.lit("")),
-                        F.lit(","),
-                        F.coalesce(F.col("obs_date"), F.lit("")),
-                    )
-                ),
-            ).otherwise(F.col("value")),
+        message = F.concat(
+            F.lit("unparseable feed line: "),
+            F.coalesce(F.col("station_id"), F.lit("")),
+            F.lit(","),
+            F.coalesce(F.col("obs_date"), F.lit("")),
         )
-    df = df.where(F.col("element").isin(*elements) & is_decimal_text("value"))
+        counts = F.when(unreadable, F.raise_error(message).isNull()).otherwise(counts)
+    df = readings.where(counts)
     cols = [F.col("station_id"), F.col("element"), F.col("value").cast("double").alias("value")]
     if with_year:
         df = df.withColumn("_day", yyyymmdd_date("obs_date")).where(F.col("_day").isNotNull())

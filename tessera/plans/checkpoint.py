@@ -105,6 +105,13 @@ def resume(spark: SparkSession, data_dir: str, remaining: int = 3, out_dir: str
     return top
 
 
+def run_pagerank_resume(spark: SparkSession, data_dir: str, out_dir: str, remaining: int = 3) -> tuple[DataFrame, int]:
+    """Resume a stopped run: report rejected checkpoint lines, write a new
+    checkpoint after every step and the ranking file; return (top, rejected)."""
+    rejected = rejected_line_count(spark, data_dir)
+    return resume(spark, data_dir, remaining, out_dir), rejected
+
+
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 after three more steps from the stored checkpoint."""
     return resume(spark, data_dir, 3)
