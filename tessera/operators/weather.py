@@ -320,19 +320,15 @@ def mark_late(
     """
     from pyspark.sql import Window
 
-    from tessera.session import ensure_checkpoint_dir
-
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = rows.where(F.col("day") <= F.to_date("loaded_at")).withColumn(
         "_t", F.unix_micros(F.col("loaded_at").cast("timestamp"))
     )
     per_time = kept.groupBy("_t").agg(F.max("day").alias("_tmax"))
-    ensure_checkpoint_dir(spark)
-    # Materialised so the slice boundaries stay fixed if a task is retried.
-    sliced = (
-        per_time.repartitionByRange(n, "_t").withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
-    )
+    # Both uses below read the same range exchange, whose boundaries are
+    # fixed once per shuffle, so slice ids agree between them.
+    sliced = per_time.repartitionByRange(n, "_t").withColumn("_slice", F.spark_partition_id())
     slice_max = sliced.groupBy("_slice").agg(F.max("_tmax").alias("_smax"))
     before = slice_max.select(
         "_slice",

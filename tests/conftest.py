@@ -15,10 +15,10 @@ def data_root() -> str:
 def spark():
     session = local_session("*", 8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-test-"))
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir") + "/rdd")
+    # Jobs keep their state under spark.checkpoint.dir; a session without
+    # one gets a fresh scratch folder for the test run.
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-"))
     yield session
     session.stop()
 
