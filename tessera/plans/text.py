@@ -99,3 +99,22 @@ def word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = word_count_store(spark, work_dir(spark, "word_count_upsert"))
     merge_documents(store, corpus(spark, data_dir))
     return store.current("word STRING, count BIGINT").select("word", "count")
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``word<TAB>count`` files back as ``(word, count)``.
+
+    Tokens never contain a tab, so the first tab ends the word.
+    """
+    parts = F.split(F.col("value"), "\t", 2)
+    return spark.read.text(path).select(
+        F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("count")
+    )
+
+
+def word_count_text_round_trip(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Write the corpus word counts as hashed, sorted text files under the
+    shared folder and read them back; the result equals ``word_count``."""
+    out = work_dir(spark, "word_count_text_round_trip")
+    write_delimited(text.word_count(corpus(spark, data_dir)), out, "\t", "word", partitions)
+    return read_word_counts(spark, out)

@@ -363,3 +363,26 @@ FROM r
 GROUP BY station_id, year
 HAVING count(*) FILTER (WHERE NOT late) > 0
 """
+
+
+def read_station_means(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``station_id,mean_tmin,mean_tmax`` lines back; ``NULL`` becomes NULL."""
+    parts = F.split(F.col("value"), ",")
+
+    def number(i: int):
+        field = F.get(parts, i)
+        return F.when(field != "NULL", field.cast("double"))
+
+    return spark.read.text(path).select(
+        F.get(parts, 0).alias("station_id"), number(1).alias("mean_tmin"), number(2).alias("mean_tmax")
+    )
+
+
+def station_means_text_round_trip(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Write the per-station TMIN/TMAX means as text lines (NULL for a missing
+    side) under the shared folder and read them back."""
+    from tessera.session import work_dir
+
+    out = work_dir(spark, "station_means_text_round_trip")
+    write_delimited(weather.station_min_max_means(readings(spark, data_dir)), out, ",", "station_id", partitions)
+    return read_station_means(spark, out)

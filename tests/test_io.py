@@ -82,3 +82,15 @@ def test_resume_reports_rejected_lines(spark, scratch, sf001):
     top, rejected = run_pagerank_resume(spark, sf001, scratch)
     assert rejected >= 0 and len(top.collect()) == 100
     assert len(glob.glob(f"{scratch}/state/iter_*")) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_text_round_trips_match_reference_sql(spark, request, folder):
+    from tessera.plans import text as text_plans
+    from tests.oracle import assert_matches
+
+    data = request.getfixturevalue(folder)
+    assert_matches(text_plans.word_count_text_round_trip(spark, data), data, text_plans.WORD_COUNT_SQL)
+    assert_matches(
+        weather_plans.station_means_text_round_trip(spark, data), data, weather_plans.STATION_MIN_MAX_MEANS_SQL
+    )
