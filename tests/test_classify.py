@@ -7,7 +7,8 @@ from tessera.plans import classify as plans
 from tessera.sources.features import parse_feature_lines
 from tests.oracle import assert_matches
 
-# Two-feature rows: w = mean(s·x) = (1.5, 0.5) after one step.
+# Two-feature rows made up for the test: w = mean(s·x) = (1.5, 0.5) after
+# one step.
 TRAIN = [([2.0, 0.0], 1.0), ([1.0, 1.0], 1.0), ([-1.0, 0.0], 0.0), ([-2.0, -1.0], 0.0)]
 VALID = [([1.0, 0.0], 1.0), ([0.0, 0.0], 1.0), ([2.0, 2.0], 1.0), ([-1.0, 1.0], 0.0)]
 

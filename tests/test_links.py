@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from tessera.operators import graph, links
 from tessera.plans import links as plans
 
-# A small page dump: F is well-formed only after the spaced ampersand is
-# escaped, X has an unclosed <br>, User~Z has a forbidden name.
+# A small page dump made up for the test: B is well-formed only after its
+# spaced ampersand is escaped, X has an unclosed <br>, User~Z has a
+# forbidden name, Q uses an entity its unread DTD would define.
 PAGES = [
     'A:<html><a href="./E.html"/><div id="bodyContent"><div><a href="../x/B.html"/></div><a href="./B.html"/><a href="./%43.html"/></div><a href="./D.html"/></html>',
     'B:<html><DIV id="BODYCONTENT">R & D<A href="./C.html"/><a href="./X.html"/><a name="top"/></DIV></html>',

@@ -7,6 +7,7 @@ from tests.oracle import assert_matches
 
 
 def lines(spark, values):
+    # Corpus lines made up for the test.
     return spark.createDataFrame([(f"d{i % 2}", i, v) for i, v in enumerate(values)], "doc_name STRING, line_no BIGINT, line STRING")
 
 

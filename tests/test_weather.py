@@ -14,7 +14,8 @@ SQL_BACKED = [
 
 FEED_SCHEMA = "station_id STRING, obs_date STRING, element STRING, value STRING, src_file STRING, line_no BIGINT"
 
-# Observation rows in the layout of the feed; S4 spells TMAX in lower case.
+# Observation rows made up for the test, in the layout of the feed; S4
+# spells TMAX in lower case.
 F1_ROWS = [
     ("S1", "18800101", "TMAX", "100"), ("S1", "18800102", "TMAX", "200"),
     ("S1", "18800101", "TMIN", "-50"), ("S1", "18800101", "PRCP", "7"),
