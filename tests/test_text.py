@@ -96,3 +96,13 @@ def test_written_counts_are_hashed_and_sorted(spark, scratch):
         assert [w for w, _ in words] == sorted(w for w, _ in words)
         seen += words
     assert sorted(seen) == [["a", "1"], ["b", "2"], ["c", "1"]]
+
+
+def test_word_stream_over_many_files_in_small_batches(spark, scratch, sf001):
+    base = f"{scratch}/tables"
+    plans.corpus(spark, sf001).repartition(5).write.parquet(f"{base}/corpus_lines.parquet")
+    streams.start_word_count_stream(spark, base, f"{scratch}/out", max_files_per_trigger=2).awaitTermination()
+    got = sorted(tuple(r) for r in streams.word_count_result(spark, f"{scratch}/out").collect())
+    want = sorted(tuple(r) for r in text.word_count(plans.corpus(spark, sf001)).collect())
+    assert got == want
+    assert spark.read.parquet(f"{scratch}/out/updates").select("batch_id").distinct().count() >= 3

@@ -184,3 +184,23 @@ def test_late_rows_rule_on_small_feed(spark):
     marked = weather.mark_late(weather.dated_counted_readings(df))
     out = weather.late_aware_means(weather.late_aware_partials(marked)).collect()
     assert [(r.year, r.mean_tmin, r.mean_tmax, r.n_dropped) for r in out] == [(1990, None, 15.0, 2)]
+
+
+def test_late_stream_carries_event_time_across_batches(spark, scratch, sf001):
+    import os
+    import time
+
+    readings = plans.readings(spark, sf001)
+    cut = readings.select(F.expr("percentile(unix_micros(cast(loaded_at as timestamp)), array(0.33, 0.66))")).first()[0]
+    t = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    base = f"{scratch}/tables/readings.parquet"
+    slices = [t < cut[0], (t >= cut[0]) & (t < cut[1]), t >= cut[1]]
+    for cond in slices:
+        readings.where(cond).coalesce(1).write.mode("append").parquet(base)
+        time.sleep(1.1)
+    assert len([f for f in os.listdir(base) if f.endswith(".parquet")]) == 3
+    out = f"{scratch}/late"
+    streams.start_year_means_late_stream(spark, f"{scratch}/tables", out, max_files_per_trigger=1).awaitTermination()
+    got = streams.year_means_late_result(spark, out)
+    assert spark.read.parquet(f"{out}/partials").select("batch_id").distinct().count() == 3
+    assert_matches(got, sf001, plans.STATION_YEAR_MEANS_LATE_SQL)
