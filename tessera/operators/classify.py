@@ -16,10 +16,11 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,8 +150,6 @@ def partition_sums(rows: DataFrame, statistic, size: int) -> np.ndarray:
     the driver receives at most one small vector per partition, whatever the
     row count. ``statistic(X, s)`` returns that vector for one batch.
     """
-    import pandas as pd
-
     def fold(batches):
         total = np.zeros(size)
         for pdf in batches:
@@ -291,8 +290,6 @@ def forest_soft_scores(model: RandomForestClassificationModel, df: DataFrame) ->
 
     ``prediction`` is 1 when the score exceeds one half.
     """
-    from pyspark.ml.functions import vector_to_array
-
     m = model.copy()
     m.setFeaturesCol("vector").setPredictionCol("_p").setRawPredictionCol("_raw").setProbabilityCol("_prob")
     scored = m.transform(with_vectors(df))

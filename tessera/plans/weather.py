@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ranking, weather
+from tessera.operators.store import KeyedStore
+from tessera.session import work_dir
 from tessera.sinks.text import write_delimited
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_feed_lines
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +79,6 @@ def run_station_tmax_mean(
     spark: SparkSession, feed_path: str, out_dir: str, on_error: str = "fail", partitions: int | None = None
 ) -> None:
     """Read CSV feed lines from ``feed_path`` and write ``station_id,mean`` lines."""
-    from tessera.sources.text import read_feed_lines
-
     means = weather.station_mean(read_feed_lines(spark, feed_path), weather.TMAX, on_error=on_error)
     write_delimited(means, out_dir, ",", "station_id", partitions)
 
@@ -100,8 +101,6 @@ def run_station_min_max_means(
 ) -> None:
     """Read CSV feed lines and write ``station_id,mean_tmin,mean_tmax`` lines
     hashed by station into ``partitions`` files, sorted within each."""
-    from tessera.sources.text import read_feed_lines
-
     means = weather.station_min_max_means(read_feed_lines(spark, feed_path), on_error=on_error)
     write_delimited(means, out_dir, ",", "station_id", partitions)
 
@@ -252,10 +251,8 @@ def _add_sums(df: DataFrame) -> DataFrame:
     return df.groupBy("station_id").agg(*[F.sum(c).alias(c) for c in _SUMS])
 
 
-def station_means_store(spark: SparkSession, path: str):
+def station_means_store(spark: SparkSession, path: str) -> KeyedStore:
     """Per-station sums and counts, absorbing one batch per ingest file."""
-    from tessera.operators.store import KeyedStore
-
     return KeyedStore(spark, path, _add_sums, "src_file")
 
 
@@ -264,8 +261,6 @@ def station_means_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files already merged are skipped, so a retry or restart changes nothing.
     """
-    from tessera.session import work_dir
-
     store = station_means_store(spark, work_dir(spark, "station_means_upsert"))
     store.merge(weather.station_partial_sums(readings(spark, data_dir)))
     stored = store.current(STATION_MEANS_SCHEMA)
@@ -290,6 +285,7 @@ GROUP BY station_id
 """
 
 _LATEST_KEY = ("station_id", "obs_date", "element")
+LATEST_SCHEMA_COLUMNS = ("station_id", "obs_date", "element", "value", "loaded_at", "src_file", "line_no")
 LATEST_SCHEMA = (
     "station_id STRING, obs_date STRING, element STRING, value STRING, "
     "loaded_at TIMESTAMP_NTZ, src_file STRING, line_no BIGINT"
@@ -304,10 +300,8 @@ def _keep_latest(df: DataFrame) -> DataFrame:
     )
 
 
-def readings_latest_store(spark: SparkSession, path: str):
+def readings_latest_store(spark: SparkSession, path: str) -> KeyedStore:
     """Latest delivered value per (station, day, element), one batch per ingest file."""
-    from tessera.operators.store import KeyedStore
-
     return KeyedStore(spark, path, _keep_latest, "_batch")
 
 
@@ -319,15 +313,10 @@ def latest_updates(feed: DataFrame) -> DataFrame:
 
 def readings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every ingest file into a keyed table; newer deliveries replace older."""
-    from tessera.session import work_dir
-
     store = readings_latest_store(spark, work_dir(spark, "readings_latest_upsert"))
     store.merge(latest_updates(readings(spark, data_dir)))
     return store.current(LATEST_SCHEMA).select(*LATEST_SCHEMA_COLUMNS)
 
-
-LATEST_SCHEMA_COLUMNS = ("station_id", "obs_date", "element", "value", "loaded_at", "src_file", "line_no")
-
 READINGS_LATEST_UPSERT_SQL = """
 SELECT station_id, obs_date, element, value, loaded_at, src_file, line_no
 FROM readings
@@ -381,8 +370,6 @@ def read_station_means(spark: SparkSession, path: str) -> DataFrame:
 def station_means_text_round_trip(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Write the per-station TMIN/TMAX means as text lines (NULL for a missing
     side) under the shared folder and read them back."""
-    from tessera.session import work_dir
-
     out = work_dir(spark, "station_means_text_round_trip")
     write_delimited(weather.station_min_max_means(readings(spark, data_dir)), out, ",", "station_id", partitions)
     return read_station_means(spark, out)
