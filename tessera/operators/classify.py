@@ -190,22 +190,30 @@ def svm_fit(
         return LinearModel([0.0] * width), 0.0
     w = np.zeros(width)
     ladder = np.array([2.0 ** k for k in range(2, -25, -1)])
+    # Step lengths whose Newton statistics are computed ahead, in the same
+    # pass as the ladder, so an accepted step needs no extra pass.
+    ahead = [2, 3, 4]  # indexes of 1, 1/2 and 1/4 in the ladder
     iu = np.triu_indices(width)
+    n_stats = 1 + width + len(iu[0])
+
+    def stats_at(X, s, v, delta):
+        z = s * (X @ v)
+        band = (z < 1.0) & (z > 1.0 - delta)
+        slope = np.where(z <= 1.0 - delta, -1.0, np.where(band, -(1.0 - z) / delta, 0.0))
+        xb = X[band]
+        return np.concatenate(([_huber(z, delta).sum()], (slope * s) @ X, (xb.T @ xb)[iu]))
 
     def newton_stats(w, delta):
-        def stat(X, s):
-            z = s * (X @ w)
-            band = (z < 1.0) & (z > 1.0 - delta)
-            slope = np.where(z <= 1.0 - delta, -1.0, np.where(band, -(1.0 - z) / delta, 0.0))
-            xb = X[band]
-            return np.concatenate(([_huber(z, delta).sum()], (slope * s) @ X, (xb.T @ xb)[iu]))
-        return partition_sums(rows, stat, 1 + width + len(iu[0])) / n
-
-    def ladder_losses(w, direction, delta):
+        return partition_sums(rows, lambda X, s: stats_at(X, s, w, delta), n_stats) / n
+
+    def ladder_pass(w, direction, delta):
         def stat(X, s):
             z, zd = s * (X @ w), s * (X @ direction)
-            return np.array([_huber(z + t * zd, delta).sum() for t in ladder])
-        return partition_sums(rows, stat, len(ladder)) / n
+            losses = [_huber(z + t * zd, delta).sum() for t in ladder]
+            extra = [stats_at(X, s, w + ladder[k] * direction, delta) for k in ahead]
+            return np.concatenate([losses, *extra])
+        out = partition_sums(rows, stat, len(ladder) + len(ahead) * n_stats) / n
+        return out[: len(ladder)], out[len(ladder):].reshape(len(ahead), n_stats)
 
     def objective_of(w):
         def stat(X, s):
@@ -215,8 +223,8 @@ def svm_fit(
     delta = 1.0
     try:
         while True:
+            row = newton_stats(w, delta)
             for _ in range(max_newton):
-                row = newton_stats(w, delta)
                 f0 = row[0] + 0.5 * reg * float(w @ w)
                 grad = row[1 : 1 + width] + reg * w
                 upper = np.zeros((width, width))
@@ -227,12 +235,13 @@ def svm_fit(
                 # Half the Newton decrement estimates the remaining gap.
                 if decrement <= 2e-3 * rel_tol * max(f0, 1e-12):
                     break
-                losses = ladder_losses(w, direction, delta)
+                losses, ahead_stats = ladder_pass(w, direction, delta)
                 values = [loss + 0.5 * reg * float((w + t * direction) @ (w + t * direction)) for t, loss in zip(ladder, losses)]
                 best = int(np.argmin(values))
                 if values[best] >= f0:
                     break
                 w = w + ladder[best] * direction
+                row = ahead_stats[ahead.index(best)] if best in ahead else newton_stats(w, delta)
             objective = objective_of(w)
             floor = 0.25 * rel_tol * objective
             if delta <= floor:
