@@ -93,12 +93,13 @@ def write_metrics(metrics: DataFrame, path: str, name: str) -> None:
     lines.coalesce(1).sortWithinPartitions("i").select("value").write.mode("overwrite").text(path)
 
 
-def write_predictions(df: DataFrame, path: str, order: Sequence[str], single_file: bool = True) -> None:
+def write_predictions(df: DataFrame, path: str, order: Sequence[str], single_file: bool = False) -> None:
     """Write one integer class per line in ``order``.
 
-    Scoring runs in parallel; with ``single_file`` the sorted result is
-    range-partitioned and merged into one file, otherwise each range is its
-    own file and the file names keep the order.
+    By default the rows are range-partitioned on ``order`` and written by
+    many tasks; part files in name order hold the lines in order, so
+    concatenating them gives one class per input line. ``single_file``
+    funnels everything through one task and is meant for small outputs.
     """
     line = F.col("prediction").cast("int").cast("string").alias("value")
     if single_file:
