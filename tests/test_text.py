@@ -106,3 +106,20 @@ def test_word_stream_over_many_files_in_small_batches(spark, scratch, sf001):
     want = sorted(tuple(r) for r in text.word_count(plans.corpus(spark, sf001)).collect())
     assert got == want
     assert spark.read.parquet(f"{scratch}/out/updates").select("batch_id").distinct().count() >= 3
+
+
+def test_store_recovers_from_a_merge_stopped_before_its_commit(spark, scratch, sf001):
+    from pyspark.sql import functions as F
+
+    corpus = plans.corpus(spark, sf001)
+    docs = sorted(r[0] for r in corpus.select("doc_name").distinct().collect())
+    store = plans.word_count_store(spark, f"{scratch}/words")
+    plans.merge_documents(store, corpus.where(corpus.doc_name == docs[0]))
+    # A stopped attempt at version 2: its batch list and (wrong) data exist,
+    # its commit marker does not.
+    spark.createDataFrame([(d,) for d in docs], "batch STRING").write.parquet(f"{scratch}/words/batches/v=2")
+    store.current().select("word", (F.col("count") * 100).alias("count")).write.parquet(f"{scratch}/words/data/v=2")
+    assert store.version() == 1
+    assert plans.merge_documents(store, corpus) == 2
+    got = sorted(tuple(r) for r in store.current().select("word", "count").collect())
+    assert got == sorted(tuple(r) for r in text.word_count(corpus).collect())
