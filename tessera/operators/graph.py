@@ -123,17 +123,21 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
     )
 
 
-def step(edges: DataFrame, ranks: DataFrame, n_vertices: int, alpha: float = ALPHA) -> DataFrame:
+def step(
+    edges: DataFrame, ranks: DataFrame, n_vertices: int, alpha: float = ALPHA, keep_previous: bool = False
+) -> DataFrame:
     """One PageRank update with dangling mass spread evenly over all vertices.
 
-    ``r'(v) = alpha/N + (1 - alpha) * (D/N + inflow(v))``.
+    ``r'(v) = alpha/N + (1 - alpha) * (D/N + inflow(v))``. With
+    ``keep_previous`` the old rank rides along as ``previous``.
     """
     mass = F.broadcast(dangling_mass(ranks))
     joined = ranks.join(inflow(edges, ranks), "page", "left").crossJoin(mass)
     new_rank = F.lit(alpha / n_vertices) + F.lit(1.0 - alpha) * (
         F.col("dangling_mass") / F.lit(float(n_vertices)) + F.coalesce(F.col("inflow"), F.lit(0.0))
     )
-    return joined.select("page", "out_degree", new_rank.alias("rank"))
+    previous = [F.col("rank").alias("previous")] if keep_previous else []
+    return joined.select("page", "out_degree", new_rank.alias("rank"), *previous)
 
 
 def leaky_step(edges: DataFrame, ranks: DataFrame, jump_base: int, alpha: float = ALPHA) -> DataFrame:
@@ -204,12 +208,10 @@ def pagerank_leaky(
     )
 
 
-def max_relative_change(old: DataFrame, new: DataFrame) -> float:
-    """Largest ``|new - old| / new`` over vertices (both partitioned by page)."""
-    diff = new.alias("n").join(old.alias("o"), "page").select(
-        (F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")).alias("d")
-    )
-    return diff.agg(F.coalesce(F.max("d"), F.lit(0.0))).first()[0]
+def max_relative_change(ranks: DataFrame) -> float:
+    """Largest ``|rank - previous| / rank`` over the vertices of one step."""
+    change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
+    return ranks.agg(F.coalesce(F.max(change), F.lit(0.0))).first()[0]
 
 
 def pagerank_converged(
@@ -234,8 +236,7 @@ def pagerank_converged(
         vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")).repartition(parts, "page")
     )
     for i in range(1, max_iterations + 1):
-        new = _materialise(step(e, ranks, n, alpha))
-        if max_relative_change(ranks, new) <= tolerance:
-            return new, i
-        ranks = new
+        ranks = _materialise(step(e, ranks.select("page", "out_degree", "rank"), n, alpha, keep_previous=True))
+        if max_relative_change(ranks) <= tolerance:
+            return ranks.select("page", "out_degree", "rank"), i
     raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
