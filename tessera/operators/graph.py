@@ -16,12 +16,11 @@ and lets a lost executor recompute only the current step.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, session_conf
 
 ALPHA = 0.15
 
@@ -69,18 +68,12 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
 def _static_plan(spark):
     # Adaptive execution hides the output partitioning of a plan from the
     # checkpoint, and a later join would then reshuffle edges and ranks. The
     # steps are planned statically instead: ranks and edges stay
     # co-partitioned and each step shuffles only the combined partial sums.
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+    return session_conf(spark, {"spark.sql.adaptive.enabled": "false"})
 
 
 def _materialise(df: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, links, ranking
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, session_conf
 from tessera.sinks.text import write_graph_state, write_ranking
 from tessera.sources.tables import read_table
 
 KEYS = ("dump_file", "line_no")
+PAGES_PER_BATCH = 512
 
 
 def parsed_pages(spark: SparkSession, data_dir: str, lenient: bool = False) -> DataFrame:
@@ -24,7 +25,10 @@ def parsed_pages(spark: SparkSession, data_dir: str, lenient: bool = False) -> D
     """
     ensure_checkpoint_dir(spark)
     dump = read_table(spark, data_dir, "page_dump")
-    return links.parse_pages(dump, KEYS, lenient).checkpoint(eager=True)
+    # Pages can be hundreds of kilobytes: small Arrow batches keep the
+    # parser's memory per task bounded.
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGES_PER_BATCH)}):
+        return links.parse_pages(dump, KEYS, lenient).checkpoint(eager=True)
 
 
 @dataclass
