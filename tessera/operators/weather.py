@@ -320,9 +320,9 @@ def mark_late(
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = rows.where(F.col("day") <= F.to_date("loaded_at")).withColumn(
-        "_t", F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    )
+    # Arrival times are ordered and grouped as given (no time-zone
+    # conversion), so no clock change can reorder them.
+    kept = rows.where(F.col("day") <= F.to_date("loaded_at")).withColumn("_t", F.col("loaded_at"))
     per_time = kept.groupBy("_t").agg(F.max("day").alias("_tmax"))
     # Both uses below read the same range exchange, whose boundaries are
     # fixed once per shuffle, so slice ids agree between them.
