@@ -68,31 +68,51 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _static_plan(spark):
+def _static_plan(spark, partitions: int | None = None):
     # Adaptive execution hides the output partitioning of a plan from the
     # checkpoint, and a later join would then reshuffle edges and ranks. The
-    # steps are planned statically instead: ranks and edges stay
-    # co-partitioned and each step shuffles only the combined partial sums.
-    return session_conf(spark, {"spark.sql.adaptive.enabled": "false"})
+    # steps are planned statically instead, with every shuffle using the
+    # graph's partition count: ranks and edges stay co-partitioned and each
+    # step shuffles only the combined partial sums.
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return session_conf(spark, settings)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def _materialise(df: DataFrame, partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    with _static_plan(spark):
+    with _static_plan(spark, partitions):
         return df.checkpoint(eager=True)
 
 
+# Distinct weighted edges per partition of the per-step join; the partition
+# count follows the graph's size, up to spark.sql.shuffle.partitions.
+EDGES_PER_PARTITION = 2_000_000
+
+
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct edges with their multiplicity, hash-partitioned by ``src`` and
     materialised for reuse across steps.
 
     Repeated links (and every copy of a repeated page record) collapse into
     one weighted row, so a page delivered many times adds no rows per step.
+    Without ``partitions`` the count is sized to the number of distinct
+    edges, so a small graph is not spread over many near-empty tasks.
     """
-    n = partitions or _partitions(edges)
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
-    return _materialise(weighted.repartition(n, "src"))
+    if partitions is None:
+        ensure_checkpoint_dir(edges.sparkSession)
+        weighted = weighted.checkpoint(eager=True)
+        cap = _partitions(edges)
+        partitions = max(1, min(cap, -(-weighted.count() // EDGES_PER_PARTITION)))
+    return _materialise(weighted.repartition(partitions, "src"), partitions)
+
+
+def edge_partitions(edges: DataFrame) -> int:
+    """The partition count of prepared edges, for co-partitioning the ranks."""
+    return edges.rdd.getNumPartitions()
 
 
 def inflow(edges: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -145,12 +165,17 @@ def iterate(
     steps: int,
     update: Callable[[int, DataFrame], DataFrame],
     on_step: Callable[[int, DataFrame], None] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Apply ``update(i, ranks)`` ``steps`` times, materialising every step."""
-    n = _partitions(ranks)
-    ranks = _materialise(ranks.repartition(n, "page"))
+    """Apply ``update(i, ranks)`` ``steps`` times, materialising every step.
+
+    Ranks are hash-partitioned by page into ``partitions`` (the prepared
+    edges' count), so every step joins them with the edges in place.
+    """
+    n = partitions or _partitions(ranks)
+    ranks = _materialise(ranks.repartition(n, "page"), n)
     for i in range(1, steps + 1):
-        ranks = _materialise(update(i, ranks))
+        ranks = _materialise(update(i, ranks), n)
         if on_step is not None:
             on_step(i, ranks)
     return ranks
@@ -172,7 +197,7 @@ def pagerank(
         return vertices.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0)
     e = prepare_edges(edges)
     start = vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank"))
-    return iterate(start, iterations, lambda i, r: step(e, r, n, alpha), on_step)
+    return iterate(start, iterations, lambda i, r: step(e, r, n, alpha), on_step, edge_partitions(e))
 
 
 def pagerank_leaky(
@@ -197,7 +222,8 @@ def pagerank_leaky(
         F.when(F.col("is_page"), F.lit(1.0 / n_records)).otherwise(F.lit(0.0)).alias("rank"),
     )
     return iterate(
-        start, iterations, lambda i, r: leaky_step(e, r, n_records if i == 1 else n, alpha), on_step
+        start, iterations, lambda i, r: leaky_step(e, r, n_records if i == 1 else n, alpha), on_step,
+        edge_partitions(e),
     )
 
 
@@ -224,12 +250,14 @@ def pagerank_converged(
     if n == 0:
         return vertices.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0), 0
     e = prepare_edges(edges)
-    parts = _partitions(vertices)
+    parts = edge_partitions(e)
     ranks = _materialise(
-        vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")).repartition(parts, "page")
+        vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")).repartition(parts, "page"), parts
     )
     for i in range(1, max_iterations + 1):
-        ranks = _materialise(step(e, ranks.select("page", "out_degree", "rank"), n, alpha, keep_previous=True))
+        ranks = _materialise(
+            step(e, ranks.select("page", "out_degree", "rank"), n, alpha, keep_previous=True), parts
+        )
         if max_relative_change(ranks) <= tolerance:
             return ranks.select("page", "out_degree", "rank"), i
     raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")

@@ -97,7 +97,7 @@ def resume(spark: SparkSession, data_dir: str, remaining: int = 3, out_dir: str
 
     ranks = graph.iterate(
         vertices.select("page", "out_degree", "rank"), remaining,
-        lambda i, r: graph.step(e, r, n), save,
+        lambda i, r: graph.step(e, r, n), save, graph.edge_partitions(e),
     )
     top = ranking.top_k(ranks.select("page", "rank"), [F.col("rank").desc(), F.col("page").desc()], 100)
     if out_dir:

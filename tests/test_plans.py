@@ -58,12 +58,18 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_pagerank_step_reshuffles_only_partial_sums(spark, sf001, no_broadcast):
+def test_pagerank_step_reshuffles_only_partial_sums(spark, sf001, no_broadcast, monkeypatch):
+    # Size the graph into several partitions, as a large graph would be.
+    monkeypatch.setattr(graph, "EDGES_PER_PARTITION", 500)
     g = link_plans.page_graph(spark, sf001)
     n = g.vertices.count()
     edges = graph.prepare_edges(g.edges)
-    ranks = graph.iterate(g.vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")), 0, None)
-    with graph._static_plan(spark):
+    assert graph.edge_partitions(edges) > 1
+    ranks = graph.iterate(
+        g.vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")), 0, None,
+        partitions=graph.edge_partitions(edges),
+    )
+    with graph._static_plan(spark, graph.edge_partitions(edges)):
         p = plan(graph.step(edges, ranks, n))
     assert "SortMergeJoin" in p
     hashed = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
