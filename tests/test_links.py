@@ -196,3 +196,27 @@ def test_graph_state_refuses_unwritable_names(spark, scratch):
     df = spark.createDataFrame([("Paris,_Texas", ["A"], 0.0)], "page STRING, outlinks ARRAY<STRING>, rank DOUBLE")
     with pytest.raises(Exception, match="cannot be written"):
         write_graph_state(df, f"{scratch}/state")
+
+
+def test_lenient_links_cover_only_non_xml_pages(spark, sf001):
+    lenient = plans.container_links_lenient(spark, sf001)
+    validation = plans.page_dump_validation(spark, sf001)
+    reasons = {(r.dump_file, r.line_no): r.reason for r in validation.collect()}
+    rows = lenient.collect()
+    assert rows
+    by_record = {}
+    for r in rows:
+        assert reasons[(r.dump_file, r.line_no)] == "not_xml"
+        by_record.setdefault((r.dump_file, r.line_no), []).append(r.position)
+    for positions in by_record.values():
+        assert sorted(positions) == list(range(1, len(positions) + 1))
+
+
+def test_lenient_reading_agrees_with_strict_reading_on_xml_pages():
+    # Well-formed pages made up for the test: both readers see the same links.
+    pages = [
+        '<html><div id="bodyContent"><div><a href="./B.html"/></div><a href="./C.html">c</a></div><a href="./D.html"/></html>',
+        '<html><div id="bodyContent"><p>R &amp; D</p><a name="x"/><a href="./%43.html"/></div></html>',
+    ]
+    for page in pages:
+        assert links.lenient_links(page) == links.strict_links(page)
