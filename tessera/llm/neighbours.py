@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 128
+LEAF = 256
 
 
 class VantageTree:
@@ -52,11 +52,15 @@ class VantageTree:
         entry = np.full((len(queries), wide), -1)
         lengths2 = (queries**2).sum(axis=1) + self.length2
 
-        def visit(node: tuple, rows: np.ndarray) -> None:
+        def visit(node: tuple, rows: np.ndarray, home: bool) -> None:
+            """First every query goes down to the leaf where it lies, then to all others that may hold nearer vectors."""
             if not len(rows):
                 return
             low, high = node[:2]
             if len(node) == 2:
+                if not home:
+                    rows = rows[at_home[rows] != low]
+                at_home[rows] = low if home else at_home[rows]
                 scores = np.hstack([best[rows], queries[rows] @ self.sorted_points[low:high].T])
                 entries = np.hstack([entry[rows], np.broadcast_to(self.order[low:high], (len(rows), high - low))])
                 top = np.argpartition(-scores, wide - 1, axis=1)[:, :wide]
@@ -64,14 +68,18 @@ class VantageTree:
                 return
             vantage, inner_end, outer_start, inner, outer = node[2:]
             to = np.sqrt(np.maximum(lengths2[rows] - 2 * (queries[rows] @ vantage[:-1]), 0))
-            near = to <= (inner_end + outer_start) / 2
-            visit(inner, rows[near])
-            visit(outer, rows[~near])
+            if home:
+                near = to <= (inner_end + outer_start) / 2
+                visit(inner, rows[near], home)
+                visit(outer, rows[~near], home)
+                return
             worst = factor * np.sqrt(np.maximum(lengths2[rows] - 2 * best[rows].min(axis=1), 0))
-            visit(outer, rows[near & (outer_start - to <= worst)])
-            visit(inner, rows[~near & (to - inner_end <= worst)])
+            visit(inner, rows[to - inner_end <= worst], home)
+            visit(outer, rows[outer_start - to <= worst], home)
 
-        visit(self.root, np.arange(len(queries)))
+        at_home = np.full(len(queries), -1)
+        for home in (True, False):
+            visit(self.root, np.arange(len(queries)), home)
         row, place = np.nonzero(entry >= 0)
         found = entry[row, place]
         scores = (self.points[found] * queries[row]).sum(axis=1)
@@ -86,7 +94,7 @@ class VantageTree:
         return row[kept], keys[kept], scores[kept]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 0.2, shard_rows: int = 16_384,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 0.3, shard_rows: int = 16_384,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: ``(query_id, rank, key, score)``.
 
