@@ -20,7 +20,7 @@ from tessera.llm.common import arrow_schema, pack, texts, unpack
 ASKS = "block long, part long, keys binary, counts binary"
 ANSWERS = "block long, part long, totals binary"
 #: Keys that the task of one range gets at once, about.
-RANGE_KEYS = 3_000_000
+RANGE_KEYS = 2_000_000
 
 
 def store_blocks(docs: DataFrame, path: str, most_chars: int, shape: Callable[[list, list[str]], dict], schema: str,

@@ -20,7 +20,7 @@ from tessera.llm.common import arrow_schema, joined, mix, pack, unpack, worker_c
 from tessera.llm.exchange import answered, count_keys, store_blocks
 from tessera.session import work_dir
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 10_000_000
 LEARN, WEIGH, SCORE = "learn", "weigh", "score"
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _BASE = 0x2545F4914F6CDD1B

@@ -8,8 +8,9 @@ Two texts are near copies if an alignment of their shingle sequences matches at
 shingles. One minus this share is a metric. Each shingle occurs once in a labelled sequence, so the
 best alignment is the longest run of matches that rises in both texts, taken within the band of diagonals that the share allows.
 
-Equal texts share one node from the start. A bucket first tests its members against one of them only; pairs
-are formed just between members that are then still in different groups.
+Equal texts share one node from the start. In every bucket the members are aligned with its most central text, the one that
+shares most buckets with others, so the number of alignments grows with the number of texts and not with the square of a group. Texts meet
+in many buckets with different centres. Only a text that is near some copies but too far from every centre is left out.
 """
 
 from __future__ import annotations
@@ -146,8 +147,10 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
 
     nodes = stored(rows.mapInArrow(sign, "key long, node long, bands array<long>"), "nodes")
     members = nodes.where("node IS NOT NULL").select("node", F.explode("bands").alias("bucket")).distinct()
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(hubs.drop("n"), "bucket"), "members")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "members")
+    central = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).getField("node").alias("hub"))
 
     sequence = arrow_schema("node long, shingles binary")
 
@@ -165,22 +168,11 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
                     for pair in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        left = aligned.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        right = aligned.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), name)
-
-    first = links(members.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "hub_links")
-    groups = connected(first, f"{folder}/first")
-    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("bucket")
-    placed = stored(placed.join(mixed, "bucket"), "mixed")
-    sides = placed.select("bucket", "group").distinct()
-    apart = sides.withColumnRenamed("group", "ga").join(sides.withColumnRenamed("group", "gb"), "bucket").where("ga < gb")
-    pairs = apart.join(placed.select("bucket", F.col("group").alias("ga"), F.col("node").alias("a")), ["bucket", "ga"]).join(
-        placed.select("bucket", F.col("group").alias("gb"), F.col("node").alias("b")), ["bucket", "gb"])
-    more = links(pairs.select("a", "b").distinct(), "other_links")
-    groups = connected(first.unionByName(more), f"{folder}/all") if more.head(1) else groups
+    pairs = members.join(hubs, "bucket").where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    left = aligned.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+    right = aligned.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    links = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
+    groups = connected(stored(links, "links"), folder)
 
     named = nodes.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     classes = named.where("node IS NOT NULL").groupBy("group").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
