@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import arrow_schema, letters, texts, with_columns_of, worker_cache
+from tessera.llm.common import arrow_schema, letters, small, texts, with_columns_of, worker_cache
 
 Q = 12
 PIECE = 100
@@ -154,7 +154,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, k
     def search_with(items):
         def search(batches):
             index = None
-            for batch in batches:
+            for batch in small(batches):
                 index = index or PassageIndex(items, max_edits)
                 found = [
                     before + [dict(zip(("item", "edits", "start", "end"), (number, *where))) for number, where in sorted(index.find(x).items())]

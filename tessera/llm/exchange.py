@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import arrow_schema, pack, texts, unpack
+from tessera.llm.common import arrow_schema, pack, small, texts, unpack
 
 ASKS = "block long, part long, keys binary, counts binary"
 ANSWERS = "block long, part long, totals binary"
@@ -40,7 +40,7 @@ def store_blocks(docs: DataFrame, path: str, most_chars: int, shape: Callable[[l
         def row():
             return pa.RecordBatch.from_pylist([{"block": number, **shape(keys, rows)}], schema=arrow)
 
-        for batch in batches:
+        for batch in small(batches):
             for key, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
                 keys.append(key)
                 rows.append(text)

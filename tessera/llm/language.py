@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import letters, texts, with_columns_of, worker_cache
+from tessera.llm.common import letters, small, texts, with_columns_of, worker_cache
 
 DIMENSIONS = 2048
 #: Slot 0 is whatever is no letter, 1 to 26 are a to z, and all other letters share the rest.
@@ -83,7 +83,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
     """
     def bundles(batches):
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small(batches):
             for name, x in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
                 own = counts.get(name)
                 if own is None:
@@ -117,8 +117,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], key: str
 
     def predict(batches):
         table = None
-        for batch in batches:
-            table = similarity_table(matrix) if table is None else table
+        for batch in small(batches):
+            table = similarity_table(matrix) if names and table is None else table
             found, scores = [], []
             for x in texts(batch.column(1)):
                 grams = trigrams(x)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import arrow_schema, joined, mix, texts
+from tessera.llm.common import arrow_schema, joined, mix, small, texts
 from tessera.llm.language_model import word_keys
 from tessera.session import work_dir
 
@@ -111,8 +111,8 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
         large.write.parquet(f"{folder}/large-{turn}")
         large = spark.read.parquet(f"{folder}/large-{turn}")
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        small.where("a <> b").distinct().write.parquet(f"{folder}/small-{turn}")
+        near = large.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        near.where("a <> b").distinct().write.parquet(f"{folder}/small-{turn}")
         edges = spark.read.parquet(f"{folder}/small-{turn}")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
@@ -138,7 +138,7 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
     signed = arrow_schema("key long, node long, bands array<long>")
 
     def sign(batches):
-        for batch in batches:
+        for batch in small(batches):
             out = []
             for k, x in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
                 own = shingles(x)
@@ -155,7 +155,7 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
     sequence = arrow_schema("node long, shingles binary")
 
     def sequences(batches):
-        for batch in batches:
+        for batch in small(batches):
             own = [shingles(x) for x in texts(batch.column(1))]
             yield pa.RecordBatch.from_pylist([{"node": node_key(s), "shingles": s.tobytes()} for s in own if len(s)], schema=sequence)
 
@@ -163,7 +163,7 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
     aligned = stored(rows.join(speakers.distinct(), "key").mapInArrow(sequences, "node long, shingles binary").dropDuplicates(["node"]), "sequences")
 
     def verify(batches):
-        for batch in batches:
+        for batch in small(batches, 200):
             keep = [similarity(*(np.frombuffer(x, np.uint64) for x in pair), least) > 0
                     for pair in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import texts, with_columns_of, worker_cache
+from tessera.llm.common import small, texts, with_columns_of, worker_cache
 
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
@@ -122,7 +122,7 @@ def re_pattern(pattern: str):
 class PieceEncoder:
     """Encodes and decodes texts, with every new word held against the reference library."""
 
-    LIMIT = 800_000
+    LIMIT = 300_000
     _WORDS = re.compile(r"\n| *[^ \n]+| +")
 
     def __init__(self, data: bytes):
@@ -165,7 +165,7 @@ class PieceEncoder:
         return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
 
 
-def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", batch_texts: int = 500) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", batch_texts: int = 250) -> DataFrame:
     """Ids of every text and what they decode to: ``(key, ids array<int>, n_unlike, round_trip)``.
 
     ``n_unlike`` counts words for which the reference library has other ids, and ``round_trip`` tells whether
@@ -177,19 +177,17 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", text: s
     def encode(batches):
         kept = worker_cache("pieces")
         encoder = kept.get(model_path) or kept.setdefault(model_path, PieceEncoder(data))
-        for whole in batches:
-            for start in range(0, len(whole), batch_texts):
-                batch = whole.slice(start, batch_texts)
-                rows = texts(batch.column(1))
-                found = encoder.encode(rows)
-                values = np.frombuffer(b"".join([ids for ids, _ in found]), np.int32)
-                ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)])
-                lists = values.tolist()
-                same = [encoder.decode(lists[a:b]) == x for a, b, x in zip(ends[:-1], ends[1:], rows)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
-                    pa.array([n for _, n in found], pa.int32()), pa.array(same),
-                ], names=[key, "ids", "n_unlike", "round_trip"])
+        for batch in small(batches, batch_texts):
+            rows = texts(batch.column(1))
+            found = encoder.encode(rows)
+            values = np.frombuffer(b"".join([ids for ids, _ in found]), np.int32)
+            ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)])
+            lists = values.tolist()
+            same = [encoder.decode(lists[a:b]) == x for a, b, x in zip(ends[:-1], ends[1:], rows)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                pa.array([n for _, n in found], pa.int32()), pa.array(same),
+            ], names=[key, "ids", "n_unlike", "round_trip"])
 
     plain = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
     return plain.mapInArrow(encode, with_columns_of(plain, key, "ids array<int>, n_unlike int, round_trip boolean"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import texts, with_columns_of, worker_cache
+from tessera.llm.common import small, texts, with_columns_of, worker_cache
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "iban", "account", "access_key", "password")
@@ -138,7 +138,7 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
 
     def search(batches):
-        for batch in batches:
+        for batch in small(batches):
             rows = texts(batch.column(1))
             found = [find_spans(x) for x in rows]
             yield pa.RecordBatch.from_arrays([

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import create_file, open_file, texts, worker_cache
+from tessera.llm.common import create_file, open_file, small, texts, worker_cache
 from tessera.session import work_dir
 
 MAGIC = b"DACS0001"
@@ -113,7 +113,7 @@ class WordEncoder:
     """
 
     #: The memory is emptied when it holds this many words.
-    LIMIT = 800_000
+    LIMIT = 500_000
     _PUNCTUATION = ".,!?;:*%$#&|"
     _ODD_SPACE = "\x1c\x1d\x1e\x1f"
 
@@ -177,7 +177,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pa.RecordBatch.from_pylist([{"part": part, "file": files, "path": f"{folder}/{name}", "tokens": len(every)}])
 
         held = 0
-        for batch in batches:
+        for batch in small(batches):
             for k, x in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
                 own = encoder.encode(x) + end
                 keys.append(np.iinfo(np.int64).min if k is None else k)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import create_file, open_file, texts
+from tessera.llm.common import create_file, open_file, small, texts
 from tessera.session import work_dir
 
 PIECE = 1 << 18
@@ -151,7 +151,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", html: st
 
     def write(batches):
         out, size, count, path = None, 0, 0, ""
-        for batch in batches:
+        for batch in small(batches):
             columns = [batch.column(n).to_pylist() for n in ("page", "url", "digest", "refers_to")]
             for page, link, digest, refers_to, text in zip(*columns, texts(batch.column("html"))):
                 if out is None:
