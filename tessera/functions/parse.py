@@ -9,21 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, since $ would also match before a final line break.
+
 # A feed reading: optional minus sign, digits, optional fraction.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # A feature field: optional sign, digits, optional fraction, optional exponent.
-FEATURE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+FEATURE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # A rank as Java's Double.toString writes it: digits, optional fraction,
 # optional E exponent.
-JAVA_DOUBLE = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JAVA_DOUBLE = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Token delimiters: space, tab, newline, carriage return and form feed only.
 # Vertical tab and no-break space are not delimiters.
 TOKEN_DELIMITERS = "[ \t\n\r\f]+"
 
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+_EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

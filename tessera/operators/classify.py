@@ -43,11 +43,6 @@ def dot(weights, features: str = "features") -> Column:
     return reduce(add, terms) if terms else F.lit(0.0)
 
 
-def feature_width(df: DataFrame) -> int:
-    first = df.select(F.size("features")).first()
-    return int(first[0]) if first else 0
-
-
 # ---------------------------------------------------------------- linear SVM
 
 class LinearModel:
@@ -128,27 +123,13 @@ def svm_gradient_descent(
     return LinearModel(w)
 
 
-def hinge_objective(train: DataFrame, weights, reg: float = 0.1) -> float:
-    """``mean(max(0, 1 - s·w·x)) + reg/2·‖w‖²`` over the training rows."""
-    loss = train.agg(F.avg(F.greatest(F.lit(0.0), 1.0 - _sign() * dot(weights)))).first()[0] or 0.0
-    return loss + 0.5 * reg * float(np.dot(weights, weights))
-
-
-def _smoothed_loss(z: Column, delta: Column) -> Column:
-    # Huberised hinge: 0 above 1, quadratic in (1 - delta, 1), linear below.
-    return (
-        F.when(z >= 1.0, F.lit(0.0))
-        .when(z > 1.0 - delta, (1.0 - z) * (1.0 - z) / (2.0 * delta))
-        .otherwise(1.0 - z - delta / 2.0)
-    )
-
-
 def partition_sums(rows: DataFrame, statistic, size: int) -> np.ndarray:
     """Sum a fixed-size numpy statistic of ``(X, s)`` over all rows.
 
-    Each task folds its Arrow batches into one vector of ``size`` values, so
-    the driver receives at most one small vector per partition, whatever the
-    row count. ``statistic(X, s)`` returns that vector for one batch.
+    Each task folds its Arrow batches into one vector of ``size`` values and
+    Spark adds the vectors place by place, so the driver receives ``size``
+    numbers, whatever the number of rows or partitions. ``statistic(X, s)``
+    returns that vector for one batch.
     """
     def fold(batches):
         total = np.zeros(size)
@@ -157,14 +138,21 @@ def partition_sums(rows: DataFrame, statistic, size: int) -> np.ndarray:
                 total += statistic(np.stack(pdf["features"].to_numpy()), pdf["s"].to_numpy())
         yield pd.DataFrame({"v": [total.tolist()]})
 
-    parts = rows.mapInPandas(fold, "v ARRAY<DOUBLE>").collect()
-    return np.sum([np.array(r["v"]) for r in parts], axis=0) if parts else np.zeros(size)
+    parts = rows.mapInPandas(fold, "v ARRAY<DOUBLE>").select(F.posexplode("v"))
+    total = np.zeros(size)
+    for place, value in parts.groupBy("pos").agg(F.sum("col")).collect():
+        total[place] = value
+    return total
 
 
 def _huber(z: np.ndarray, delta: float) -> np.ndarray:
     return np.where(z >= 1.0, 0.0, np.where(z > 1.0 - delta, (1.0 - z) ** 2 / (2.0 * delta), 1.0 - z - delta / 2.0))
 
 
+#: Largest relative distance from the proven lower bound that a fitted model may have.
+PROVEN_GAP = 1e-5
+
+
 def svm_fit(
     train: DataFrame,
     width: int,
@@ -182,6 +170,9 @@ def svm_fit(
     pass in which every task sums its rows' loss, gradient and Hessian
     (sizes of the feature width, never of the row count); the step length is
     the best of a ladder of lengths scored together in a second pass.
+
+    At the end the dual problem gives a lower bound of the minimum. Raises
+    RuntimeError unless the objective is proven to lie within ``PROVEN_GAP`` of it.
     """
     rows = train.select(_sign().alias("s"), "features").persist()
     n = rows.count()
@@ -215,12 +206,16 @@ def svm_fit(
         out = partition_sums(rows, stat, len(ladder) + len(ahead) * n_stats) / n
         return out[: len(ladder)], out[len(ladder):].reshape(len(ahead), n_stats)
 
-    def objective_of(w):
+    def bounds(w, delta):
+        """The objective at ``w``, and the dual value of its slopes, which no objective value is below."""
         def stat(X, s):
-            return np.array([np.maximum(0.0, 1.0 - s * (X @ w)).sum()])
-        return float(partition_sums(rows, stat, 1)[0] / n + 0.5 * reg * (w @ w))
+            z = s * (X @ w)
+            alpha = np.clip((1.0 - z) / delta, 0.0, 1.0)
+            return np.concatenate(([np.maximum(0.0, 1.0 - z).sum(), alpha.sum()], (alpha * s) @ X))
+        loss, slopes, *pull = partition_sums(rows, stat, 2 + width) / n
+        return float(loss + 0.5 * reg * (w @ w)), float(slopes - 0.5 * np.dot(pull, pull) / reg)
 
-    delta = 1.0
+    delta, least = 1.0, -math.inf
     try:
         while True:
             row = newton_stats(w, delta)
@@ -242,9 +237,12 @@ def svm_fit(
                     break
                 w = w + ladder[best] * direction
                 row = ahead_stats[ahead.index(best)] if best in ahead else newton_stats(w, delta)
-            objective = objective_of(w)
+            objective, below = bounds(w, delta)
+            least = max(least, below)  # every level bounds the same minimum
             floor = 0.25 * rel_tol * objective
             if delta <= floor:
+                if objective - least > PROVEN_GAP * objective:
+                    raise RuntimeError(f"the solver stopped at {objective}, which may be above the minimum by {objective - least}")
                 break
             delta = max(delta / 100.0, floor)
     finally:

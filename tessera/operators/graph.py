@@ -87,26 +87,16 @@ def _materialise(df: DataFrame, partitions: int | None = None) -> DataFrame:
         return df.checkpoint(eager=True)
 
 
-# Distinct weighted edges per partition of the per-step join; the partition
-# count follows the graph's size, up to spark.sql.shuffle.partitions.
-EDGES_PER_PARTITION = 2_000_000
-
-
 def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct edges with their multiplicity, hash-partitioned by ``src`` and
     materialised for reuse across steps.
 
     Repeated links (and every copy of a repeated page record) collapse into
     one weighted row, so a page delivered many times adds no rows per step.
-    Without ``partitions`` the count is sized to the number of distinct
-    edges, so a small graph is not spread over many near-empty tasks.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
-    if partitions is None:
-        ensure_checkpoint_dir(edges.sparkSession)
-        weighted = weighted.checkpoint(eager=True)
-        cap = _partitions(edges)
-        partitions = max(1, min(cap, -(-weighted.count() // EDGES_PER_PARTITION)))
+    partitions = partitions or _partitions(edges)
     return _materialise(weighted.repartition(partitions, "src"), partitions)
 
 
@@ -142,8 +132,10 @@ def step(
     """One PageRank update with dangling mass spread evenly over all vertices.
 
     ``r'(v) = alpha/N + (1 - alpha) * (D/N + inflow(v))``. With
-    ``keep_previous`` the old rank rides along as ``previous``.
+    ``keep_previous`` the old rank rides along as ``previous``. A graph
+    without vertices stays empty.
     """
+    n_vertices = max(1, n_vertices)
     mass = F.broadcast(dangling_mass(ranks))
     joined = ranks.join(inflow(edges, ranks), "page", "left").crossJoin(mass)
     new_rank = F.lit(alpha / n_vertices) + F.lit(1.0 - alpha) * (

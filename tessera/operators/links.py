@@ -112,6 +112,11 @@ class _LenientWalk(HTMLParser):
                 self.hrefs.append(value)
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # Sections such as <![if x]> are skipped up to their end; the standard parser stops at unknown ones.
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag, attrs):
         if tag == CONTAINER_TAG:
             if self.depth:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -223,57 +224,58 @@ def station_series(yearly: DataFrame) -> DataFrame:
     return yearly.groupBy("station_id").agg(F.sort_array(F.collect_list(entry)).alias("series"))
 
 
-# Sums are kept as exact decimals so that the two-decimal report rounds the
-# true mean sum/count, not a binary approximation of it.
-_EXACT_SUM = "decimal(24,6)"
-
-
-def _two_decimals(total: Column, count: Column) -> Column:
-    """``total/count`` rounded half away from zero to two decimals, as text.
+def _two_decimals(whole: Column, fraction: Column, count: Column) -> Column:
+    """``(whole + fraction) / count`` rounded half away from zero to two decimals, as text.
 
     A negative mean that rounds to zero prints ``-0.00``; a zero count
-    prints ``NULL``.
+    prints ``NULL``. Spark's decimal division keeps too few digits for this,
+    so the few rows of yearly sums are divided with Python's decimals.
     """
-    mean = total.cast(_EXACT_SUM) / count.cast("decimal(19,0)")
-    rounded = F.round(mean, 2).cast("decimal(38,2)")
-    text = F.when((rounded == 0) & (total < 0), F.lit("-0.00")).otherwise(rounded.cast("string"))
-    return F.when(count > 0, text).otherwise(F.lit("NULL"))
+    @F.pandas_udf("string")
+    def text(wholes: pd.Series, fractions: pd.Series, counts: pd.Series) -> pd.Series:
+        from decimal import ROUND_DOWN, ROUND_HALF_UP, Context, Decimal
+
+        exact = Context(prec=120, rounding=ROUND_DOWN)
+        cents = Decimal("0.01")
+        return pd.Series([
+            str(exact.divide(exact.add(w, f), Decimal(n)).quantize(cents, ROUND_HALF_UP, exact)) if n else "NULL"
+            for w, f, n in zip(wholes, fractions, counts)
+        ])
+
+    return text(whole, fraction, count)
 
 
 def series_report(readings: DataFrame) -> DataFrame:
     """One text line per station: ``S1 [(1880,-50.00, 150.00), (1881,NULL, 30.00)]``.
 
     Years ascend, every year with data appears, and each mean is rounded
-    half away from zero from its exact sum and count.
+    half away from zero from its exact sum and count. Whole parts and
+    fractions are summed apart, as decimals read straight from the text:
+    sums of up to 38 digits before and 28 after the point are exact.
     """
-    counted = counted_readings(readings, MIN_MAX, with_year=True).withColumn(
-        "value", F.col("value").cast(_EXACT_SUM)
-    )
-    zero = F.lit(0).cast(_EXACT_SUM)
-    yearly = counted.groupBy("station_id", "year").agg(
-        F.sum(F.when(F.col("element") == TMIN, F.col("value")).otherwise(zero)).alias("s_min"),
-        _side_count(TMIN).alias("n_min"),
-        F.sum(F.when(F.col("element") == TMAX, F.col("value")).otherwise(zero)).alias("s_max"),
-        _side_count(TMAX).alias("n_max"),
-    )
-    entry = F.concat(
-        F.lit("("),
-        F.col("year").cast("string"),
-        F.lit(","),
-        _two_decimals(F.col("s_min"), F.col("n_min")),
-        F.lit(", "),
-        _two_decimals(F.col("s_max"), F.col("n_max")),
-        F.lit(")"),
-    )
-    per_station = yearly.groupBy("station_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("year"), entry.alias("text")))).alias("years")
-    )
-    line = F.concat(
-        F.col("station_id"),
-        F.lit(" ["),
-        F.array_join(F.transform("years", lambda y: y["text"]), ", "),
-        F.lit("]"),
+    named = readings.withColumn("_text", F.col("value"))
+    counted = counted_readings(named, MIN_MAX, keep=("_text",), with_year=True)
+    minus = F.when(F.col("_text").startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    parts = counted.select(
+        "station_id", "year", "element",
+        F.regexp_extract("_text", r"^-?[0-9]+", 0).cast("decimal(38,0)").alias("whole"),
+        (F.concat(F.lit("0"), F.regexp_extract("_text", r"\.[0-9]+", 0)).cast("decimal(29,28)") * minus).cast("decimal(29,28)").alias("fraction"),
     )
+
+    def total(part: str, element: str) -> Column:
+        kind = "decimal(38,0)" if part == "whole" else "decimal(38,28)"
+        return F.coalesce(F.sum(F.when(F.col("element") == element, F.col(part))), F.lit(0)).cast(kind)
+
+    yearly = parts.groupBy("station_id", "year").agg(*(
+        column.alias(f"{name}_{side}")
+        for side, element in (("min", TMIN), ("max", TMAX))
+        for name, column in (("whole", total("whole", element)), ("fraction", total("fraction", element)), ("n", _side_count(element)))
+    ))
+    shown = yearly.select("station_id", "year", *(
+        _two_decimals(F.col(f"whole_{side}"), F.col(f"fraction_{side}"), F.col(f"n_{side}")).alias(side) for side in ("min", "max")))
+    entry = F.concat(F.lit("("), F.col("year").cast("string"), F.lit(","), "min", F.lit(", "), "max", F.lit(")"))
+    per_station = shown.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct(F.col("year"), entry.alias("text")))).alias("years"))
+    line = F.concat(F.col("station_id"), F.lit(" ["), F.array_join(F.transform("years", lambda y: y["text"]), ", "), F.lit("]"))
     return per_station.select("station_id", line.alias("line"))
 
 
@@ -298,47 +300,28 @@ def station_quantiles(
     return agg.select("station_id", f"n_{name}", *cols)
 
 
-def mark_late(
-    rows: DataFrame,
-    lateness_days: int = 30,
-    carried_max: Column | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """``(day, first)``: when the first reading of each event day arrived, future-dated readings aside."""
+    return rows.where(F.col("day") <= F.to_date("loaded_at")).groupBy("day").agg(F.min("loaded_at").alias("first"))
+
+
+def mark_late(rows: DataFrame, arrivals: DataFrame | None = None, lateness_days: int = 30) -> DataFrame:
     """Flag rows that arrive too far behind the feed's event time.
 
     ``rows`` has ``day`` (event DATE) and ``loaded_at``. Rows whose day is
-    after their arrival date are removed as future-dated. For each remaining
-    row, M is the latest ``day`` among rows that arrived strictly earlier
-    (and ``carried_max``, the progress of earlier batches); the row is
-    ``late`` when its day is more than ``lateness_days`` before M.
-
-    M depends only on the arrival time, so rows first collapse to one row
-    per distinct arrival time (copies of one delivery merge map-side). Those
-    are range-partitioned by time into balanced, ordered slices; a running
-    maximum runs inside each slice and the maxima of earlier slices come from
-    a table with one row per slice. No task holds more than one slice.
+    after their arrival date are removed as future-dated. A row is ``late``
+    when a reading of a day more than ``lateness_days`` after its own arrived
+    strictly earlier. ``arrivals`` lists first arrivals by day, from these
+    rows and from those that came before; it defaults to these rows' own.
+
+    The rule needs one row per calendar day, which is broadcast; the feed
+    itself is neither shuffled nor sorted for it.
     """
-    spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Arrival times are ordered and grouped as given (no time-zone
-    # conversion), so no clock change can reorder them.
-    kept = rows.where(F.col("day") <= F.to_date("loaded_at")).withColumn("_t", F.col("loaded_at"))
-    per_time = kept.groupBy("_t").agg(F.max("day").alias("_tmax"))
-    # Both uses below read the same range exchange, whose boundaries are
-    # fixed once per shuffle, so slice ids agree between them.
-    sliced = per_time.repartitionByRange(n, "_t").withColumn("_slice", F.spark_partition_id())
-    slice_max = sliced.groupBy("_slice").agg(F.max("_tmax").alias("_smax"))
-    before = slice_max.select(
-        "_slice",
-        F.max("_smax").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    earlier = Window.partitionBy("_slice").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    parts = [F.col("_before"), F.max("_tmax").over(earlier)]
-    latest = sliced.join(F.broadcast(before), "_slice").select("_t", F.greatest(*parts).alias("_m"))
-    marked = kept.join(latest, "_t")
-    bound = F.col("_m") if carried_max is None else F.greatest(F.col("_m"), carried_max)
-    late = F.coalesce(F.col("day") < F.date_sub(bound, lateness_days), F.lit(False))
-    return marked.withColumn("late", late).drop("_t", "_m")
+    days = (first_arrivals(rows) if arrivals is None else arrivals).groupBy("day").agg(F.min("first").alias("first"))
+    later = Window.orderBy(F.unix_date("day")).rangeBetween(lateness_days + 1, Window.unboundedFollowing)
+    passed = days.select("day", F.min("first").over(later).alias("_passed"))
+    kept = rows.where(F.col("day") <= F.to_date("loaded_at")).join(F.broadcast(passed), "day")
+    return kept.withColumn("late", F.coalesce(F.col("_passed") < F.col("loaded_at"), F.lit(False))).drop("_passed")
 
 
 def late_aware_partials(marked: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +38,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table with a declared schema; only a missing or empty folder counts as an empty table.
+
+    Any other fault, such as a damaged file or unreachable storage, is an error.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the test suite and examples use."""
     return (

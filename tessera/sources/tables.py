@@ -11,11 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-READINGS_COLUMNS = (
-    "station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag",
-    "obs_time", "src_file", "line_no", "loaded_at",
-)
-
 SCHEMAS = {
     "readings": (
         "station_id STRING, obs_date STRING, element STRING, value STRING, "

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import read_stored
+
 
 def write_update_log(path: str) -> Callable[[DataFrame, int], None]:
     path = path.rstrip("/")
@@ -31,10 +33,7 @@ def write_update_log(path: str) -> Callable[[DataFrame, int], None]:
 
 def latest_per_key(spark: SparkSession, path: str, key: Sequence[str], schema: str) -> DataFrame:
     """The latest row per ``key`` in an update log, without the batch id."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = read_stored(spark, path, f"{schema}, batch_id BIGINT")
     values = [c for c in log.columns if c not in (*key, "batch_id")]
     latest = log.groupBy(*key).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import weather
-from tessera.session import work_dir
+from tessera.session import read_stored, work_dir
 from tessera.sources.tables import stream_table
 from tessera.streaming.updates import latest_per_key, start_update_stream
 
@@ -42,37 +42,26 @@ def station_tmax_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_tmax_result(spark, out)
 
 
+PARTIALS_SCHEMA = (
+    "station_id STRING, year INT, sum_tmin DOUBLE, n_tmin BIGINT, sum_tmax DOUBLE, n_tmax BIGINT, "
+    "n_dropped BIGINT, batch_id BIGINT"
+)
+
+
 def _late_batch(out_dir: str, lateness_days: int):
     """Process one micro-batch of the late-aware yearly means.
 
-    The event-time progress of earlier batches (the latest valid day seen)
-    is read from ``progress``; this batch's partial sums and its progress are
-    written under its batch id with an overwrite, so a replayed batch
-    replaces its first attempt.
+    ``arrivals`` keeps the first arrival of every event day, one small table
+    per batch. This batch's arrivals and partial sums are written under its
+    batch id with an overwrite, so a replayed batch replaces its first attempt.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        carried = None
-        try:
-            before = spark.read.parquet(f"{out_dir}/progress").where(F.col("batch_id") < batch_id)
-            carried = before.agg(F.max("max_day").alias("m"))
-        except Exception:
-            carried = None
-        rows = weather.dated_counted_readings(batch)
-        if carried is not None:
-            rows = rows.crossJoin(F.broadcast(carried))
-            marked = weather.mark_late(rows, lateness_days, F.col("m")).drop("m")
-        else:
-            marked = weather.mark_late(rows, lateness_days)
-        marked = marked.persist()
-        weather.late_aware_partials(marked).write.mode("overwrite").parquet(
-            f"{out_dir}/partials/batch_id={batch_id}"
-        )
-        marked.agg(F.max("day").alias("max_day")).write.mode("overwrite").parquet(
-            f"{out_dir}/progress/batch_id={batch_id}"
-        )
-        marked.unpersist()
+    def run(rows: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/arrivals"
+        weather.first_arrivals(rows).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        seen = read_stored(rows.sparkSession, path, "day DATE, first TIMESTAMP_NTZ, batch_id BIGINT")
+        marked = weather.mark_late(rows, seen.where(F.col("batch_id") <= batch_id), lateness_days)
+        weather.late_aware_partials(marked).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
 
     return run
 
@@ -86,7 +75,7 @@ def start_year_means_late_stream(
     Files are expected in arrival (``loaded_at``) order, as an ingest feed
     delivers them; within a batch the exact per-row rule is applied.
     """
-    feed = stream_table(spark, data_dir, "readings", max_files_per_trigger)
+    feed = weather.dated_counted_readings(stream_table(spark, data_dir, "readings", max_files_per_trigger))
     writer = (
         feed.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(_late_batch(out_dir, lateness_days))
@@ -96,12 +85,7 @@ def start_year_means_late_stream(
 
 
 def year_means_late_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        partials = spark.read.parquet(f"{out_dir}/partials").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame(
-            [], "station_id STRING, year INT, mean_tmin DOUBLE, mean_tmax DOUBLE, n_dropped BIGINT"
-        )
+    partials = read_stored(spark, f"{out_dir}/partials", PARTIALS_SCHEMA).drop("batch_id")
     return weather.late_aware_means(partials)
 
 
