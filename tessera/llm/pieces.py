@@ -122,7 +122,7 @@ def re_pattern(pattern: str):
 class PieceEncoder:
     """Encodes and decodes texts, with every new word held against the reference library."""
 
-    LIMIT = 300_000
+    LIMIT = 150_000
     _WORDS = re.compile(r"\n| *[^ \n]+| +")
 
     def __init__(self, data: bytes):
