@@ -4,25 +4,29 @@ The graph is kept as an edge table ``(src, dst)`` with one row per link
 occurrence and a vertex table ``(page, out_degree)``; no vertex is ever held
 as one adjacency row, so a hub page costs no more memory than its edges.
 
-Every PageRank step is a join of the edges with the current ranks on
-``src``, a map-side combined sum per ``dst`` and a left join back onto the
-vertices. Edges are hash-partitioned by ``src`` once and materialised; ranks
-stay hash-partitioned by ``page`` with the same partition count, so each
-step reshuffles only the per-destination partial sums. Each step's ranks are
-checkpointed to the shared folder, which keeps the plan flat across steps
-and lets a lost executor recompute only the current step.
+Every PageRank step is a join of the edges with the current ranks, a
+map-side combined sum per ``dst`` and a left join back onto the vertices. A
+page's edges are dealt to as many parts as its out-degree needs, so a page
+that links everywhere is spread over tasks. Edges are hash-partitioned by
+``(src, part)`` once and materialised; a step moves one small row per vertex
+and part to them, and the per-destination partial sums back to the ranks,
+which stay hash-partitioned by ``page``. Each step's ranks are checkpointed
+to the shared folder, which keeps the plan flat across steps and lets a lost
+executor recompute only the current step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir, session_conf
 
 ALPHA = 0.15
+LINKS_PER_PART = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def adjacency(pages: DataFrame, edges: DataFrame) -> DataFrame:
@@ -64,59 +68,69 @@ def in_link_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _static_plan(spark, partitions: int | None = None):
+def _static_plan(spark):
     # Adaptive execution hides the output partitioning of a plan from the
     # checkpoint, and a later join would then reshuffle edges and ranks. The
-    # steps are planned statically instead, with every shuffle using the
-    # graph's partition count: ranks and edges stay co-partitioned and each
-    # step shuffles only the combined partial sums.
-    settings = {"spark.sql.adaptive.enabled": "false"}
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return session_conf(spark, settings)
+    # steps are planned statically instead, so that both stay where they are.
+    return session_conf(spark, {"spark.sql.adaptive.enabled": "false"})
 
 
-def _materialise(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def _materialise(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    with _static_plan(spark, partitions):
+    if keys:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    with _static_plan(spark):
         return df.checkpoint(eager=True)
 
 
-def prepare_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct edges with their multiplicity, hash-partitioned by ``src`` and
-    materialised for reuse across steps.
+def prepare_vertices(vertices: DataFrame) -> DataFrame:
+    """Vertices or ranks hash-partitioned by ``page`` and materialised, ready for :func:`iterate`."""
+    return _materialise(vertices, "page")
+
+
+def _parts(out_degree: Column, links_per_part: int) -> Column:
+    return F.greatest(F.lit(1), F.ceil(out_degree / links_per_part)).cast("int")
+
+
+def prepare_edges(edges: DataFrame, vertices: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
+    """Distinct edges ``(src, part, dst, mult)``, hash-partitioned by ``(src, part)``
+    and materialised for reuse across steps.
 
     Repeated links (and every copy of a repeated page record) collapse into
-    one weighted row, so a page delivered many times adds no rows per step.
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    one row with their number in ``mult``. A page has one part for every
+    ``links_per_part`` of its out-degree in ``vertices``; its edges are dealt
+    to them by target. Only pages with several parts are looked up: they are
+    broadcast while they are few, and joined by a shuffle beyond that.
     """
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
-    partitions = partitions or _partitions(edges)
-    return _materialise(weighted.repartition(partitions, "src"), partitions)
-
-
-def edge_partitions(edges: DataFrame) -> int:
-    """The partition count of prepared edges, for co-partitioning the ranks."""
-    return edges.rdd.getNumPartitions()
+    hubs = vertices.where(F.col("out_degree") > links_per_part).select(
+        F.col("page").alias("src"), _parts(F.col("out_degree"), links_per_part).alias("_parts")
+    )
+    few = hubs.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1))).cast("int")
+    dealt = weighted.join(F.broadcast(hubs) if few else hubs, "src", "left").select(
+        "src", part.alias("part"), "dst", "mult"
+    )
+    return _materialise(dealt, "src", "part")
 
 
-def inflow(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def inflow(edges: DataFrame, ranks: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """``(page, inflow)``: Σ rank(u)/out_degree(u) over edges u -> page.
 
-    ``edges`` may carry a ``mult`` column (link occurrences per row).
+    ``edges`` has one row per link occurrence, or comes from
+    :func:`prepare_edges` with the same ``links_per_part``.
     """
     shares = ranks.where(F.col("out_degree") > 0).select(
-        F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
-    )
-    weight = F.col("share") * F.col("mult") if "mult" in edges.columns else F.col("share")
-    return edges.join(shares, "src").groupBy(F.col("dst").alias("page")).agg(
-        F.sum(weight).alias("inflow")
+        F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"), "out_degree"
     )
+    if "part" in edges.columns:
+        parts = F.sequence(F.lit(0), _parts(F.col("out_degree"), links_per_part) - 1)
+        joined = edges.join(shares.select("src", "share", F.explode(parts).alias("part")), ["src", "part"])
+        weight = F.col("share") * F.col("mult")
+    else:
+        joined, weight = edges.join(shares, "src"), F.col("share")
+    return joined.groupBy(F.col("dst").alias("page")).agg(F.sum(weight).alias("inflow"))
 
 
 def dangling_mass(ranks: DataFrame) -> DataFrame:
@@ -157,17 +171,14 @@ def iterate(
     steps: int,
     update: Callable[[int, DataFrame], DataFrame],
     on_step: Callable[[int, DataFrame], None] | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Apply ``update(i, ranks)`` ``steps`` times, materialising every step.
 
-    Ranks are hash-partitioned by page into ``partitions`` (the prepared
-    edges' count), so every step joins them with the edges in place.
+    Ranks made from :func:`prepare_vertices` stay partitioned by page, so no
+    step moves them.
     """
-    n = partitions or _partitions(ranks)
-    ranks = _materialise(ranks.repartition(n, "page"), n)
     for i in range(1, steps + 1):
-        ranks = _materialise(update(i, ranks), n)
+        ranks = _materialise(update(i, ranks))
         if on_step is not None:
             on_step(i, ranks)
     return ranks
@@ -184,12 +195,13 @@ def pagerank(
 
     Ranks sum to 1; an empty graph gives an empty result.
     """
+    vertices = prepare_vertices(vertices)
     n = vertices.count()
     if n == 0:
         return vertices.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0)
-    e = prepare_edges(edges)
+    e = prepare_edges(edges, vertices)
     start = vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank"))
-    return iterate(start, iterations, lambda i, r: step(e, r, n, alpha), on_step, edge_partitions(e))
+    return iterate(start, iterations, lambda i, r: step(e, r, n, alpha), on_step)
 
 
 def pagerank_leaky(
@@ -205,18 +217,16 @@ def pagerank_leaky(
     ``vertices`` carries ``is_page``; pages start at ``1/P`` and link-only
     targets at 0. The jump term uses P in the first step and N afterwards.
     """
+    vertices = prepare_vertices(vertices)
     n = vertices.count()
     if n == 0 or n_records == 0:
         return vertices.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0)
-    e = prepare_edges(edges)
+    e = prepare_edges(edges, vertices)
     start = vertices.select(
         "page", "out_degree",
         F.when(F.col("is_page"), F.lit(1.0 / n_records)).otherwise(F.lit(0.0)).alias("rank"),
     )
-    return iterate(
-        start, iterations, lambda i, r: leaky_step(e, r, n_records if i == 1 else n, alpha), on_step,
-        edge_partitions(e),
-    )
+    return iterate(start, iterations, lambda i, r: leaky_step(e, r, n_records if i == 1 else n, alpha), on_step)
 
 
 def max_relative_change(ranks: DataFrame) -> float:
@@ -238,18 +248,54 @@ def pagerank_converged(
     to the fixed point is below ``tolerance * (1 - alpha) / alpha`` of each
     rank when the loop stops. Returns the ranks and the number of updates.
     """
+    vertices = prepare_vertices(vertices)
     n = vertices.count()
     if n == 0:
         return vertices.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0), 0
-    e = prepare_edges(edges)
-    parts = edge_partitions(e)
-    ranks = _materialise(
-        vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")).repartition(parts, "page"), parts
-    )
+    e = prepare_edges(edges, vertices)
+    ranks = vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank"))
     for i in range(1, max_iterations + 1):
-        ranks = _materialise(
-            step(e, ranks.select("page", "out_degree", "rank"), n, alpha, keep_previous=True), parts
-        )
+        ranks = _materialise(step(e, ranks.select("page", "out_degree", "rank"), n, alpha, keep_previous=True))
         if max_relative_change(ranks) <= tolerance:
             return ranks.select("page", "out_degree", "rank"), i
     raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
+
+
+def wanted_pages(edges: DataFrame, records: DataFrame) -> DataFrame:
+    """Link targets without an accepted record: ``(page, status, n_links, n_pages)``.
+
+    ``records`` has ``page`` and ``accepted``. The status is ``rejected``
+    when all records of that name were rejected and ``missing`` when there
+    are none. Links are first summed by source, so a target that everybody
+    links to reaches the exchange as partial sums.
+    """
+    names = records.where(F.col("page").isNotNull()).groupBy("page").agg(F.max("accepted").alias("accepted"))
+    wanted = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("dst").alias("page")).agg(
+        F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_pages")
+    )
+    status = F.when(F.col("accepted").isNull(), F.lit("missing")).otherwise(F.lit("rejected"))
+    lost = wanted.join(names, "page", "left").where(~F.coalesce("accepted", F.lit(False)))
+    return lost.select("page", status.alias("status"), "n_links", "n_pages")
+
+
+def click_distances(vertices: DataFrame, edges: DataFrame, start: str, folder: str) -> DataFrame:
+    """Fewest links from ``start`` to every vertex: ``(page, clicks)``, NULL without a path.
+
+    The search goes outwards one click at a time and stores the pages first
+    reached by each click in ``folder``, so a lost executor repeats only the
+    current click. It ends at the first click that reaches nothing new.
+    """
+    spark = vertices.sparkSession
+    edges.select("src", "dst").distinct().write.parquet(f"{folder}/edges")
+    vertices.where(F.col("page") == start).select("page").write.parquet(f"{folder}/reached/clicks=0")
+    clicks = 0
+    while True:
+        reached = spark.read.schema("page STRING, clicks INT").parquet(f"{folder}/reached")
+        last = reached.where(F.col("clicks") == clicks)
+        if last.isEmpty():
+            return vertices.select("page").join(reached, "page", "left")
+        found = spark.read.parquet(f"{folder}/edges").join(last.select(F.col("page").alias("src")), "src", "left_semi")
+        clicks += 1
+        found.select(F.col("dst").alias("page")).distinct().join(reached, "page", "left_anti").write.parquet(
+            f"{folder}/reached/clicks={clicks}"
+        )

@@ -81,15 +81,17 @@ def pagerank_step_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFra
     return graph.step(edges, vertices.select("page", "out_degree", "rank"), n).select("page", "rank")
 
 
-def resume(spark: SparkSession, data_dir: str, remaining: int = 3, out_dir: str | None = None) -> DataFrame:
-    """Finish ``remaining`` steps from the stored ranks; with ``out_dir``, write
-    a checkpoint after every step and the ``(rank,page)`` ranking file."""
-    vertices, edges = checkpoint_graph(graph_state_parse(spark, data_dir))
+def resume(lines: DataFrame, remaining: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Finish ``remaining`` steps from the ranks in parsed checkpoint ``lines``; with
+    ``out_dir``, write a checkpoint after every step and the ``(rank,page)`` ranking file."""
+    spark = lines.sparkSession
+    vertices, edges = checkpoint_graph(lines.where("valid"))
+    vertices = graph.prepare_vertices(vertices)
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "position INT, page STRING, rank DOUBLE")
     lists = link_lists(vertices, edges) if out_dir else None
-    e = graph.prepare_edges(edges)
+    e = graph.prepare_edges(edges, vertices)
 
     def save(i: int, ranks: DataFrame) -> None:
         if out_dir:
@@ -97,7 +99,7 @@ def resume(spark: SparkSession, data_dir: str, remaining: int = 3, out_dir: str
 
     ranks = graph.iterate(
         vertices.select("page", "out_degree", "rank"), remaining,
-        lambda i, r: graph.step(e, r, n), save, graph.edge_partitions(e),
+        lambda i, r: graph.step(e, r, n), save,
     )
     top = ranking.top_k(ranks.select("page", "rank"), [F.col("rank").desc(), F.col("page").desc()], 100)
     if out_dir:
@@ -105,16 +107,19 @@ def resume(spark: SparkSession, data_dir: str, remaining: int = 3, out_dir: str
     return top
 
 
-def run_pagerank_resume(spark: SparkSession, data_dir: str, out_dir: str, remaining: int = 3) -> tuple[DataFrame, int]:
+def run_pagerank_resume(lines: DataFrame, out_dir: str, remaining: int = 3) -> tuple[DataFrame, int]:
     """Resume a stopped run: report rejected checkpoint lines, write a new
-    checkpoint after every step and the ranking file; return (top, rejected)."""
-    rejected = rejected_line_count(spark, data_dir)
-    return resume(spark, data_dir, remaining, out_dir), rejected
+    checkpoint after every step and the ranking file; return (top, rejected).
+
+    ``lines`` comes from :func:`state_lines` or, for the text that an earlier
+    run wrote, from :func:`tessera.sources.graph_state.read_graph_state_text`.
+    """
+    return resume(lines, remaining, out_dir), lines.where(~F.col("valid")).count()
 
 
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 after three more steps from the stored checkpoint."""
-    return resume(spark, data_dir, 3)
+    return resume(state_lines(spark, data_dir), 3)
 
 
 # ---------------------------------------------------------------- reference SQL

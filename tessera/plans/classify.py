@@ -271,3 +271,69 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(rf, "RF").unionByName(summary(sv, "SVM")).select(
         "algorithm", F.col("n_rows").cast("bigint"), F.col("n_disagree").cast("bigint")
     )
+
+
+# ---------------------------------------------------------------- model choice
+
+def best_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the model choice job under the shared folder and return its scores."""
+    return run_best_classifier(spark, data_dir, work_dir(spark, "best_classifier_scores"))
+
+
+def run_best_classifier(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Train forest and SVM on the same rows and score with the one that validates better.
+
+    Writes metrics and models of both under ``<out_dir>/rf`` and
+    ``<out_dir>/svm``, and one class per unlabeled line in
+    ``<out_dir>/predictions``. Scores come from the model loaded back from
+    its folder; equal accuracies choose the forest.
+    """
+    forest = run_forest_train_validate(spark, data_dir, data_dir, f"{out_dir}/rf").first()
+    svm = run_svm_train_validate(spark, data_dir, data_dir, f"{out_dir}/svm").first()
+    if (svm["accuracy"] or 0.0) > (forest["accuracy"] or 0.0):
+        name, scored = "SVM", run_svm_batch_score(spark, f"{out_dir}/svm/model", data_dir, f"{out_dir}/predictions")
+    else:
+        name, scored = "RF", run_forest_batch_score(spark, f"{out_dir}/rf/model", data_dir, f"{out_dir}/predictions")
+    return scored.select("file_name", "line_no", F.lit(name).alias("algorithm"), "prediction")
+
+
+def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forest tuning job under the shared folder and return its four settings."""
+    return run_forest_tuning(spark, data_dir, work_dir(spark, "forest_tuning"))
+
+
+def run_forest_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    trees: tuple[int, ...] = (10, 40),
+    depths: tuple[int, ...] = (5, 10),
+    folds: int = 5,
+) -> DataFrame:
+    """Choose trees and depth by cross-validation, then train on all rows and save to ``<out_dir>/model``.
+
+    Rows are dealt to folds by a hash of their features, so copies of a row
+    stay together and every setting sees the same folds. The best share of
+    right held-out predictions wins, ties to fewer trees, then less depth.
+    """
+    rows = accepted(spark, data_dir, "train_rows").withColumn(
+        "fold", F.pmod(F.xxhash64("features"), F.lit(folds))
+    ).select("features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = rows.count()
+        results = []
+        for n_trees in trees:
+            for depth in depths:
+                right = 0
+                for fold in range(folds):
+                    model = classify.train_forest(rows.where(F.col("fold") != fold), SEED, n_trees, depth)
+                    scored = classify.forest_votes(model, rows.where(F.col("fold") == fold))
+                    right += scored.where(F.col("prediction") == F.col("label")).count()
+                results.append((n_trees, depth, right / n))
+        best = min(results, key=lambda r: (-r[2], r[0], r[1]))
+        classify.save_forest(classify.train_forest(rows, SEED, best[0], best[1]), f"{out_dir}/model")
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(*r, r == best) for r in results], "n_trees INT, max_depth INT, cv_accuracy DOUBLE, chosen BOOLEAN"
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, links, ranking
-from tessera.session import ensure_checkpoint_dir, session_conf
+from tessera.operators.rank_store import RankStore
+from tessera.session import ensure_checkpoint_dir, session_conf, work_dir
 from tessera.sinks.text import write_graph_state, write_ranking
 from tessera.sources.tables import read_table
 
@@ -113,6 +114,18 @@ def in_link_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     return ranking.top_k(counts, [F.col("in_links").desc(), F.col("page").desc()], k)
 
 
+def missing_page_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that are linked to but were rejected or never written."""
+    parsed = parsed_pages(spark, data_dir)
+    return graph.wanted_pages(build_graph(parsed).edges, parsed)
+
+
+def click_distances(spark: SparkSession, data_dir: str, start: str = "Index_Portal") -> DataFrame:
+    """Fewest clicks from the portal page to every page, NULL where no path leads."""
+    g = page_graph(spark, data_dir)
+    return graph.click_distances(g.vertices, g.edges, start, work_dir(spark, "click_distances"))
+
+
 # ---------------------------------------------------------------- ranks
 
 def page_ranks_all(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
@@ -178,3 +191,17 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     g = page_graph(spark, data_dir)
     ranks, steps = graph.pagerank_converged(g.vertices, g.edges)
     return ranks.select("page", "rank", F.lit(steps).cast("int").alias("iterations"))
+
+
+def page_rank_restart(spark: SparkSession, data_dir: str, stop_after: int = 3, iterations: int = 10) -> DataFrame:
+    """Rank in two runs: the first stops early, the second goes on from the state it stored.
+
+    The second run gets nothing but the folder; the ranks equal those of an
+    unbroken run, whatever the step it stopped after.
+    """
+    folder = work_dir(spark, "page_rank_restart")
+    g = page_graph(spark, data_dir)
+    first = RankStore(spark, folder)
+    first.start(g.vertices, g.edges)
+    first.run(stop_after)
+    return RankStore(spark, folder).run(iterations).select("page", "rank")

@@ -117,3 +117,27 @@ def word_count_text_round_trip(spark: SparkSession, data_dir: str, partitions: i
     out = work_dir(spark, "word_count_text_round_trip")
     write_delimited(text.word_count(corpus(spark, data_dir)), out, "\t", "word", partitions)
     return read_word_counts(spark, out)
+
+
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each document apart from the rest of the corpus."""
+    return text.keywords(corpus(spark, data_dir), "doc_name")
+
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH t AS (
+  SELECT doc_name, unnest(regexp_split_to_array(line, '[ \t\n\r\f]+')) AS word FROM corpus_lines
+),
+c AS (SELECT doc_name, word, count(*) AS count FROM t WHERE word <> '' GROUP BY doc_name, word),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+s AS (
+  SELECT doc_name, word, count,
+         round(count * ln((SELECT count(DISTINCT doc_name) FROM corpus_lines) / df), 6) AS score
+  FROM c JOIN d USING (word)
+)
+SELECT doc_name,
+       CAST(row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, word DESC) AS INTEGER) AS position,
+       word, CAST(count AS BIGINT) AS count, score
+FROM s
+QUALIFY position <= 10
+"""

@@ -18,23 +18,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Observation CSV lines with a declared four-field schema.
+def feed_fields(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cut observation lines at every comma into the declared four fields.
 
     Fields are ``station,date,element,value``; any further fields are
-    ignored and missing ones are NULL. Fields stay text so that the typing
-    rules of :mod:`tessera.operators.weather` decide what counts.
+    ignored and quotes are ordinary characters. A line with fewer than four
+    fields keeps its station only. Fields stay text so that the typing rules
+    of :mod:`tessera.operators.weather` decide what counts.
     """
-    parts = F.split(F.col("value"), ",")
-    return spark.read.text(path).select(
+    parts = F.split(F.col(line), ",", -1)
+    whole = F.size(parts) >= 4
+    return df.select(
         F.get(parts, 0).alias("station_id"),
-        F.get(parts, 1).alias("obs_date"),
-        F.get(parts, 2).alias("element"),
-        F.get(parts, 3).alias("value"),
-        F.col("_metadata.file_path").alias("src_file"),
+        *[F.when(whole, F.get(parts, i)).alias(name) for i, name in enumerate(("obs_date", "element", "value"), 1)],
+        *keep,
     )
 
 
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The observation lines of a text file or folder, cut by :func:`feed_fields`."""
+    return feed_fields(read_lines(spark, path).withColumnRenamed("source", "src_file"), keep=("src_file",))
+
+
 def read_page_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Page dump files with one ``name:xhtml`` record per line as ``(dump_file, record)``."""
     return spark.read.text(path).select(

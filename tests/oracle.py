@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = (
-    "readings", "corpus_lines", "page_dump", "rank_state",
+    "readings", "feed_lines", "corpus_lines", "page_dump", "rank_state",
     "train_rows", "validation_rows", "score_rows",
 )
 

@@ -153,3 +153,23 @@ def test_batch_scores_written_in_line_order(spark, scratch, tiny):
     want = [str(r.prediction) for r in scored.orderBy("file_name", "line_no").collect()]
     got = [line.strip() for p in sorted(glob.glob(f"{scratch}/pred/part-*")) for line in open(p)]
     assert got == want
+
+
+def test_the_better_classifier_scores_every_accepted_line(spark, tiny, scratch):
+    scores = plans.run_best_classifier(spark, tiny, scratch).collect()
+    lines = plans.accepted(spark, tiny, "score_rows").count()
+    assert len(scores) == lines and {r.prediction for r in scores} <= {0, 1}
+    accuracy = {}
+    for name in ("rf", "svm"):
+        text = "".join(r.value for r in spark.read.text(f"{scratch}/{name}/metrics").collect() if "Accuracy" in r.value)
+        accuracy[name.upper()] = float(text.split("=")[1])
+    assert {r.algorithm for r in scores} == {"RF" if accuracy["RF"] >= accuracy["SVM"] else "SVM"}
+    assert spark.read.text(f"{scratch}/predictions").count() == lines
+
+
+def test_tuning_saves_the_forest_it_chose(spark, tiny, scratch):
+    rows = plans.run_forest_tuning(spark, tiny, scratch, trees=(2, 3), depths=(1, 2), folds=2).collect()
+    assert [(r.n_trees, r.max_depth) for r in rows] == [(2, 1), (2, 2), (3, 1), (3, 2)]
+    best = [r for r in rows if r.chosen]
+    assert len(best) == 1 and best[0].cv_accuracy == max(r.cv_accuracy for r in rows)
+    assert len(classify.load_forest(f"{scratch}/model").trees) == best[0].n_trees

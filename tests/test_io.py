@@ -2,11 +2,12 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import links as link_plans
 from tessera.plans import weather as weather_plans
 from tessera.sinks.text import write_delimited, write_ranking
-from tessera.sources.graph_state import read_graph_state_text
+from tessera.sources.graph_state import parse_graph_state, read_graph_state_text
 
 
 def write(folder, name, text):
@@ -77,10 +78,13 @@ def test_leaky_job_writes_state_each_step_and_tab_ranking(spark, scratch, tiny):
 
 
 def test_resume_reports_rejected_lines(spark, scratch, sf001):
-    from tessera.plans.checkpoint import run_pagerank_resume
+    from tessera.plans.checkpoint import run_pagerank_resume, state_lines
 
-    top, rejected = run_pagerank_resume(spark, sf001, scratch)
-    assert rejected >= 0 and len(top.collect()) == 100
+    lines = state_lines(spark, sf001)
+    cut = lines.limit(1).select("state_file", F.lit(-1).cast("bigint").alias("line_no"), F.lit("A->B").alias("line"))
+    known = lines.where(~F.col("valid")).count()
+    top, rejected = run_pagerank_resume(parse_graph_state(lines.select(cut.columns).unionByName(cut)), scratch)
+    assert rejected == known + 1 and len(top.collect()) == 100
     assert len(glob.glob(f"{scratch}/state/iter_*")) == 3
 
 

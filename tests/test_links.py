@@ -220,3 +220,66 @@ def test_lenient_reading_agrees_with_strict_reading_on_xml_pages():
     ]
     for page in pages:
         assert links.lenient_links(page) == links.strict_links(page)
+
+
+def test_ranking_matches_brute_force_row_by_row(spark, sf001, sf001_graph):
+    want = brute_force_ranks(*sf001_graph, steps=10)
+    rows = plans.page_rank_top100(spark, sf001).collect()
+    assert [r.position for r in rows] == list(range(1, 101))
+    assert [r.rank for r in rows] == pytest.approx(sorted(want.values(), reverse=True)[:100], rel=1e-9)
+    assert {r.page: r.rank for r in rows} == pytest.approx({r.page: want[r.page] for r in rows}, rel=1e-9)
+    for a, b in zip(rows, rows[1:]):
+        assert a.rank > b.rank or (a.rank == b.rank and a.page.encode() > b.page.encode())
+
+
+def test_a_page_that_links_everywhere_is_spread_over_tasks(spark):
+    links = [("hub", f"p{i}") for i in range(5000)] + [(f"p{i}", "hub") for i in range(50)]
+    e = spark.createDataFrame(links, "src STRING, dst STRING")
+    v = graph.prepare_vertices(graph.vertex_degrees(e.select(F.col("src").alias("page")).distinct(), e))
+    prepared = graph.prepare_edges(e, v, links_per_part=200)
+    held = prepared.where("src = 'hub'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 3 and max(r["count"] for r in held) < 2500
+    ranks = v.withColumn("rank", F.lit(1.0))
+    got = {r.page: r.inflow for r in graph.inflow(prepared, ranks, links_per_part=200).collect()}
+    assert got == pytest.approx({r.page: r.inflow for r in graph.inflow(e, ranks).collect()})
+    assert len(got) == 5001
+
+
+def test_adjacency_sorts_links_and_keeps_repeats(spark):
+    recs, e, _ = fixture_graph(spark)
+    got = {r.page: (r.outlinks, r.out_degree) for r in graph.adjacency(recs, e).collect()}
+    assert got == {"A": (["B", "B", "C"], 3), "B": (["C", "X"], 2), "C": (["A", "C"], 2), "D": ([], 0), "E": (["A"], 1)}
+
+
+def test_restarted_ranking_equals_an_unbroken_one(spark, tiny):
+    want = {r.page: r.rank for r in plans.page_ranks_all(spark, tiny).collect()}
+    got = {r.page: r.rank for r in plans.page_rank_restart(spark, tiny).collect()}
+    assert got == pytest.approx(want, rel=1e-12)
+
+
+def test_wanted_pages_are_the_vertices_without_a_record(spark, sf001, sf001_graph):
+    vertices, edges = sf001_graph
+    parsed = plans.parsed_pages(spark, sf001).select("page", "accepted").collect()
+    accepted, named = {r.page for r in parsed if r.accepted}, {r.page for r in parsed}
+    sources = {}
+    for s, d in edges:
+        sources.setdefault(d, []).append(s)
+    want = {v: ("rejected" if v in named else "missing", len(sources[v]), len(set(sources[v])))
+            for v in vertices if v not in accepted}
+    got = {r.page: (r.status, r.n_links, r.n_pages) for r in plans.missing_page_targets(spark, sf001).collect()}
+    assert got == want and {s for s, _, _ in got.values()} == {"rejected", "missing"}
+
+
+def test_click_distances_match_a_breadth_first_search(spark, sf001, sf001_graph):
+    vertices, edges = sf001_graph
+    following, clicks, front = {}, {"Index_Portal": 0}, ["Index_Portal"]
+    for s, d in edges:
+        following.setdefault(s, set()).add(d)
+    while front:
+        reached = {d for s in front for d in following.get(s, ())} - set(clicks)
+        clicks |= dict.fromkeys(reached, clicks[front[0]] + 1)
+        front = list(reached)
+    got = {r.page: r.clicks for r in plans.click_distances(spark, sf001).collect()}
+    assert got == {v: clicks.get(v) for v in vertices}
+    unknown = plans.click_distances(spark, sf001, start="No such page").collect()
+    assert len(unknown) == len(vertices) and all(r.clicks is None for r in unknown)

@@ -58,18 +58,19 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_pagerank_step_reshuffles_only_partial_sums(spark, sf001, no_broadcast):
+def test_pagerank_step_moves_neither_edges_nor_ranks(spark, sf001, no_broadcast):
     g = link_plans.page_graph(spark, sf001)
-    n = g.vertices.count()
-    edges = graph.prepare_edges(g.edges)
-    assert graph.edge_partitions(edges) > 1
-    ranks = graph.iterate(
-        g.vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank")), 0, None,
-        partitions=graph.edge_partitions(edges),
-    )
-    with graph._static_plan(spark, graph.edge_partitions(edges)):
+    vertices = graph.prepare_vertices(g.vertices)
+    n = vertices.count()
+    edges = graph.prepare_edges(g.edges, vertices)
+    assert edges.rdd.getNumPartitions() > 1
+    ranks = vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank"))
+    with graph._static_plan(spark):
         p = plan(graph.step(edges, ranks, n))
     assert "SortMergeJoin" in p
-    hashed = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(hashed) == 1 and "dst" in hashed[0]
-    assert "partial_sum" in p
+    # One small row per vertex and part goes to the edges, combined sums come back.
+    lines = p.splitlines()
+    hashed = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(hashed) == 2
+    assert "dst" in lines[hashed[0]] and "partial_sum" in lines[hashed[0] + 1]
+    assert "part" in lines[hashed[1]] and "Generate explode" in "".join(lines[hashed[1] + 1:hashed[1] + 4])

@@ -26,6 +26,7 @@ def test_precomposed_and_decomposed_words_differ(spark):
 @pytest.mark.parametrize("name,sql", [
     ("word_count", "WORD_COUNT_SQL"), ("word_count_stats", "WORD_COUNT_STATS_SQL"),
     ("top_words", "TOP_WORDS_SQL"), ("word_count_upsert", "WORD_COUNT_SQL"),
+    ("document_keywords", "DOCUMENT_KEYWORDS_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, sql, folder):
