@@ -8,9 +8,10 @@ Two texts are near copies if an alignment of their shingle sequences matches at
 shingles. One minus this share is a metric. Each shingle occurs once in a labelled sequence, so the
 best alignment is the longest run of matches that rises in both texts, taken within the band of diagonals that the share allows.
 
-Equal texts share one node from the start. In every bucket the members are aligned with its most central text, the one that
-shares most buckets with others, so the number of alignments grows with the number of texts and not with the square of a group. Texts meet
-in many buckets with different centres. Only a text that is near some copies but too far from every centre is left out.
+Equal texts share one node from the start. In every bucket the members are aligned with two of its texts: the most central one,
+which shares most buckets with others, and one drawn by hash, another one in each bucket. So the number of alignments grows with the
+number of texts and not with the square of a group. Only a text that is near some copies but too far from all
+partners that its many buckets give it is left out.
 """
 
 from __future__ import annotations
@@ -150,7 +151,8 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "members")
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).getField("node").alias("hub"))
+    hubs = members.join(central, "node").groupBy("bucket").agg(
+        F.array_distinct(F.array(F.max(F.struct("weight", "node"))["node"], F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"])).alias("hubs"))
 
     sequence = arrow_schema("node long, shingles binary")
 
@@ -168,7 +170,8 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
                     for pair in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = members.join(hubs, "bucket").where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = members.join(hubs, "bucket").select("node", F.explode("hubs").alias("hub")).where("hub <> node")
+    pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
     left = aligned.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = aligned.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     links = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
