@@ -8,8 +8,10 @@ are encoded in multithreaded batches and compared with the ``sentencepiece`` lib
 
 from __future__ import annotations
 
+import gc
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -142,7 +144,7 @@ class PieceEncoder:
         lone = [self.reference.piece_to_id(MARK)]  # of an empty text the library makes no piece at all
         for word, found, expected in zip(words, own, same):
             ids = found.ids
-            self.known[word] = (np.array(ids, np.int32).tobytes(), ids == (lone if word == " " else expected if word[0] == " " else expected[self.first + 1 :]))
+            self.known[word] = (array("i", ids).tobytes(), ids == (lone if word == " " else expected if word[0] == " " else expected[self.first + 1 :]))
 
     def encode(self, batch: list[str]) -> list[tuple[bytes, int]]:
         """For each text its ids as 32-bit integers, and how many of its words the reference library encodes differently."""
@@ -153,7 +155,11 @@ class PieceEncoder:
             self.known.clear()
         words = [self._WORDS.findall(" " + x) if x else [] for x in batch]
         if new := list({w for own in words for w in own}.difference(self.known)):
-            self._learn(new)
+            gc.disable()  # so many short lists would set off one search for cycles after another, and there are none
+            try:
+                self._learn(new)
+            finally:
+                gc.enable()
         known = self.known
         found = [[known[w] for w in own] for own in words]
         return [(b"".join([f[0] for f in own]), sum([not f[1] for f in own])) for own in found]
@@ -161,7 +167,7 @@ class PieceEncoder:
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that the first mark stands for."""
         plain = self.model.plain
-        text = b"".join([plain[i] for i in ids]).decode("utf-8", "replace")
+        text = b"".join(map(plain.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
 
 
