@@ -8,10 +8,10 @@ Two texts are near copies if an alignment of their shingle sequences matches at
 shingles. One minus this share is a metric. Each shingle occurs once in a labelled sequence, so the
 best alignment is the longest run of matches that rises in both texts, taken within the band of diagonals that the share allows.
 
-Equal texts share one node from the start. In every bucket the members are aligned with two of its texts: the most central one,
-which shares most buckets with others, and one drawn by hash, another one in each bucket. So the number of alignments grows with the
-number of texts and not with the square of a group. Only a text that is near some copies but too far from all
-partners that its many buckets give it is left out.
+Equal texts share one node from the start. In every bucket the members are first aligned with two of its texts: the most central one,
+which shares most buckets with others, and one drawn by hash, another one in each bucket. This joins most copies with few
+alignments. Then all members of a bucket that are still in different groups are compared with each other. Lengths and parities
+of shingle counts bound how much two texts can share, so only pairs that may be near copies are aligned.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from tessera.session import work_dir
 WORDS = 5
 BANDS, SKETCHES = 50, 4
 _ROWS = 2_000_000  # numbers that are compared at once while sketching a long text
+_PARITIES = 2048
+_SIDE = 1000  # members of a large bucket that meet as many others in one task, about
 
 
 def shingles(text: str) -> np.ndarray:
@@ -99,6 +101,35 @@ def similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:
     return share if share >= least - 1e-12 else 0.0
 
 
+def parities(keys: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls into each of many cells; two texts differ in no more cells than in shingles."""
+    cells = (mix(keys) % np.uint64(_PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=_PARITIES) & 1).tobytes()
+
+
+def may_be_near(rows: pa.Table, least: float) -> pa.RecordBatch:
+    """Pairs ``(a, b)`` of nodes in one tile but different groups that their lengths and parities do not rule out.
+
+    Rows are sorted by tile and length. In a tile of two sides, only members of different sides are paired.
+    """
+    tile, size, node, group, side, sides = (rows.column(c).to_numpy() for c in ("tile", "size", "node", "group", "side", "sides"))
+    cells = np.frombuffer(b"".join(rows.column("parities").to_pylist()), np.uint64).reshape(len(tile), -1)
+    end, at, step, found = np.searchsorted(tile, tile, "right"), np.arange(len(tile)), 0, [np.zeros((2, 0), np.int64)]
+    while len(at):
+        step += 1
+        at = at[at + step < end[at]]
+        together = size[at] + size[at + step]
+        near = size[at] >= least * together / (1 + least) - 1e-9
+        at, together = at[near], together[near]  # what comes later in the tile is longer still
+        apart = (group[at] != group[at + step]) & ((sides[at] == 1) | (side[at] != side[at + step]))
+        a, together = at[apart], together[apart]
+        differ = np.bitwise_count(cells[a] ^ cells[a + step]).sum(axis=1, dtype=np.int64)
+        a = a[differ <= together - 2 * least * together / (1 + least) + 1e-6]
+        found.append(np.sort([node[a], node[a + step]], axis=0))
+    a, b = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 def connected(links: DataFrame, folder: str) -> DataFrame:
     """The smallest node that each linked node is connected with: ``(node, group)``.
 
@@ -154,15 +185,16 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
     hubs = members.join(central, "node").groupBy("bucket").agg(
         F.array_distinct(F.array(F.max(F.struct("weight", "node"))["node"], F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"])).alias("hubs"))
 
-    sequence = arrow_schema("node long, shingles binary")
+    sequence_columns = "node long, size long, parities binary, shingles binary"
+    sequence = arrow_schema(sequence_columns)
 
     def sequences(batches):
         for batch in small(batches):
             own = [shingles(x) for x in texts(batch.column(1))]
-            yield pa.RecordBatch.from_pylist([{"node": node_key(s), "shingles": s.tobytes()} for s in own if len(s)], schema=sequence)
+            yield pa.RecordBatch.from_pylist([{"node": node_key(s), "size": len(s), "parities": parities(s), "shingles": s.tobytes()} for s in own if len(s)], schema=sequence)
 
     speakers = nodes.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node").distinct(), "node").select("key")
-    aligned = stored(rows.join(speakers.distinct(), "key").mapInArrow(sequences, "node long, shingles binary").dropDuplicates(["node"]), "sequences")
+    aligned = stored(rows.join(speakers.distinct(), "key").mapInArrow(sequences, sequence_columns).dropDuplicates(["node"]), "sequences")
 
     def verify(batches):
         for batch in small(batches, 200):
@@ -170,12 +202,38 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", t
                     for pair in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    def near(pairs: DataFrame, name: str) -> DataFrame:
+        left = aligned.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+        right = aligned.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), name)
+
+    def compare(batches):
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            tile = rows.column("tile").to_numpy()
+            full = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
+            if full:
+                yield may_be_near(rows.slice(0, full), least)
+            held = rows.slice(full).to_batches()
+        if held:
+            yield may_be_near(pa.Table.from_batches(held), least)
+
     pairs = members.join(hubs, "bucket").select("node", F.explode("hubs").alias("hub")).where("hub <> node")
-    pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-    left = aligned.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = aligned.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    links = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
-    groups = connected(stored(links, "links"), folder)
+    links = near(pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "hub_links")
+    groups = connected(links, f"{folder}/first")
+
+    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count(F.lit(1)) / _SIDE).alias("parts"))
+    placed = placed.join(mixed.where("low <> high").select("bucket", "parts"), "bucket").withColumn("side", F.pmod(F.xxhash64("node"), "parts"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    tiles = met.select(
+        F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("tile"), "node", "group", "side",
+        F.when(F.col("side") == F.col("other"), 1).otherwise(2).alias("sides"))
+    tiles = tiles.join(aligned.select("node", "size", "parities"), "node").repartition("tile").sortWithinPartitions("tile", "size")
+    more = near(stored(tiles.mapInArrow(compare, "a long, b long").distinct(), "open_pairs"), "open_links")
+    if more.head(1):
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(more), f"{folder}/all")
 
     named = nodes.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     classes = named.where("node IS NOT NULL").groupBy("group").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
