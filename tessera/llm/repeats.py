@@ -8,7 +8,8 @@ in every task without a global sort.
 Only positions that can still repeat are compared across the corpus. Every window of the passage length names as its
 anchor the smallest 64-byte identifier within it, so equal windows have equal anchors. Neighbouring
 windows with one anchor form a segment. If a segment occurs twice, all of its windows repeat; if its
-anchor occurs once, none does. Only for the others are windows compared one by one.
+anchor occurs once, they can only repeat within the segment, as in periodic text. Only in segments that do so, or whose
+anchor occurs elsewhere too, are windows compared one by one.
 """
 
 from __future__ import annotations
@@ -57,6 +58,18 @@ def segments(windows: np.ndarray, anchors: np.ndarray, longest: int) -> tuple[np
     return starts, mix(anchors[starts[:-1]] ^ _ANCHOR), joined(first, last + np.diff(starts).astype(np.uint64)) ^ _SEGMENT
 
 
+def repeats_inside(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each segment holds the same window twice."""
+    found = np.zeros(len(starts) - 1, bool)
+    every = np.sort(windows)
+    if (every[1:] == every[:-1]).any():
+        segment = np.repeat(np.arange(len(found)), np.diff(starts))
+        order = np.lexsort((windows, segment))
+        windows, segment = windows[order], segment[order]
+        found[segment[1:][(windows[1:] == windows[:-1]) & (segment[1:] == segment[:-1])]] = True
+    return found
+
+
 class _Block:
     """The documents of a stored block with their windows and segments."""
 
@@ -67,9 +80,9 @@ class _Block:
             if b - a >= length:
                 windows, anchors = window_buckets(self.data[a:b], length)
                 starts, anchor, content = segments(windows, anchors, length - Q + 1)
-                parts.append((windows, a + starts[:-1], np.diff(starts), anchor, content))
-        empty = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2)
-        self.windows, self.start, self.count, self.anchor, self.content = (np.concatenate(x) for x in zip(empty, *parts))
+                parts.append((windows, a + starts[:-1], np.diff(starts), anchor, content, repeats_inside(windows, starts)))
+        empty = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, bool))
+        self.windows, self.start, self.count, self.anchor, self.content, self.inside = (np.concatenate(x) for x in zip(empty, *parts))
 
     def segment_keys(self) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = np.unique(np.concatenate([self.anchor, self.content]), return_counts=True)
@@ -89,9 +102,9 @@ class _Block:
         return self.windows[np.repeat(first, count) + inner], np.repeat(self.start[chosen], count) + inner
 
     def open_windows(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows to compare: of segments that occur once while their anchor occurs elsewhere too."""
+        """Windows to compare: of segments that occur once while their anchor occurs elsewhere too or a window repeats inside."""
         anchor, content, _ = self._totals(totals)
-        return self._windows_of(np.flatnonzero((content == 1) & (anchor > 1)))
+        return self._windows_of(np.flatnonzero((content == 1) & ((anchor > 1) | self.inside)))
 
     def window_keys(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys and counts of the windows to compare and of those that they may equal in repeated segments."""
