@@ -109,12 +109,13 @@ class PassageIndex:
         piece, place = self.piece[entry], self.place[entry]
         band = (at - place) // BAND + 1  # diagonals from -PIECE on
         shift = PIECE // BAND + 2
-        keys = np.concatenate([(piece << 40 | band + shift + by) * 128 + place for by in (0, -1)])
+        width = int(band.max()) + shift + 1  # numbers of bands in this text, so that any number of pieces fits a key
+        keys = np.concatenate([(piece * width + band + shift + by) * 128 + place for by in (0, -1)])
         bands, counts = np.unique(np.unique(keys) // 128, return_counts=True)
         found: dict[int, tuple[int, int, int]] = {}
-        enough = counts >= self.least[bands >> 40]
+        enough = counts >= self.least[bands // width]
         for key in bands[enough].tolist():
-            number, start = key >> 40, ((key & (1 << 40) - 1) - shift - 1) * BAND
+            number, start = key // width, (key % width - shift - 1) * BAND
             part, budget = self.pieces[number], int(self.budget[number])
             first, last = max(0, start - budget), min(len(codes), start + 2 * BAND + len(part) + budget)
             region = codes[first:last]
