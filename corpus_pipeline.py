@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,12 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that have a language; those without any letter go."""
-    found = language.identify_language(_with_row(docs), language.learn_profiles(docs), key="row")
+    """Keep documents that have a language; those without any letter go.
+
+    Where no document is labelled, one profile stands for all languages, so that texts with letters stay too.
+    """
+    profiles = language.learn_profiles(docs) or {"any": np.ones(language.DIMENSIONS)}
+    found = language.identify_language(_with_row(docs), profiles, key="row")
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -51,3 +51,11 @@ def test_pipeline_cleans_the_corpus(spark, tmp_path):
         if name == "personal data":
             assert docs.where("doc_id = 4").first()["text"] == "mail [email] please"
     assert kept == {"language": [1, 2, 3, 4], "near copies": [1, 3, 4], "benchmark passages": [1, 4], "personal data": [1, 4], "token ids": [1, 4]}
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "ещё слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for labelled in (docs, docs.withColumn("lang", F.when(F.col("doc_id") == 2, "en"))):
+        kept = corpus_pipeline.known_language(spark, labelled, "")
+        assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
