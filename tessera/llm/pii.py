@@ -34,12 +34,13 @@ _LOGIN = re.compile(r"[^\s/?#:@]+:[^\s/?#@]+(?=@[A-Za-z0-9])")
 _IBAN = re.compile(r"[\s:#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?|#))?\s?[:#=]?\s?([0-9](?:[ -]?[0-9]){5,17})(?![0-9])", re.IGNORECASE)
 _ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
-_PASSWORD = re.compile(r"\s?[:=]\s?([^\s,;\"'<>]{6,})")
+_PASSWORD = re.compile(r"""\s?[:=]\s?(?:"(?P<double>[^"\n]{6,}+)"|'(?P<single>[^'\n]{6,}+)'|["']?(?P<plain>[^\s,;"'<>]{6,}))""")
 
-#: Cues and the kind of identifier that may follow them.
+#: Cues, in upper or lower case, and the kind of identifier that may follow them.
 CUES = {
     "iban": "iban", "account": "account", "acct": "account", "ssn": "account", "social security": "account",
     "password": "password", "passwd": "password", "api_key": "password", "api-key": "password", "secret": "password",
+    "token": "password",
 }
 
 
@@ -47,13 +48,12 @@ def _automaton() -> ahocorasick.Automaton:
     kept = worker_cache("pii")
     if "anchors" not in kept:
         found = ahocorasick.Automaton()
-        for sign, kind in {"@": "email", "+": "phone", "://": "login", "AKIA": "access_key", "ASIA": "access_key"}.items():
+        for sign, kind in {"@": "email", "+": "phone", "://": "login", "akia": "access_key", "asia": "access_key"}.items():
             found.add_word(sign, kind)
         for digit in "0123456789":
             found.add_word(digit, "number")
         for cue, kind in CUES.items():
-            for form in {cue, cue.upper(), cue.capitalize()}:
-                found.add_word(form, kind)
+            found.add_word(cue, kind)
         found.make_automaton()
         kept["anchors"] = found
     return kept["anchors"]
@@ -75,7 +75,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` by start, then kind as listed; ends are exclusive."""
     spans = []
     email = ip = card = 0  # where the next search of each kind may begin
-    for last, kind in _automaton().iter(text):
+    # İ is the one letter that becomes longer in lower case, which would shift all places after it.
+    for last, kind in _automaton().iter(text.replace("İ", "i").lower()):
         after = last + 1
         if kind == "number":
             if last >= ip:
@@ -107,13 +108,13 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
                 spans.append((after, m.end(), "login"))
         elif kind == "access_key":
             start = last - 3
-            if (start == 0 or not text[start - 1].isalnum()) and (m := _ACCESS_KEY.match(text, after)):
+            if text[start:after].isupper() and (start == 0 or not text[start - 1].isalnum()) and (m := _ACCESS_KEY.match(text, after)):
                 spans.append((start, m.end(), "access_key"))
         elif kind == "iban":
             if (m := _IBAN.match(text, after)) and passes_mod_97(m[1]):
                 spans.append((*m.span(1), "iban"))
         elif m := (_ACCOUNT if kind == "account" else _PASSWORD).match(text, after):
-            spans.append((*m.span(1), kind))
+            spans.append((*m.span(m.lastindex), kind))
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(set(spans), key=lambda s: (s[0], order[s[2]], s[1]))
 
