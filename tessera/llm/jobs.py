@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, language_model, near_copies, neighbours, pieces, pii, repeats, token_codes, warc
+from tessera.llm import decontaminate, language, language_model, near_copies, near_vectors, neighbours, pieces, pii, repeats, token_codes, warc, whitening
 from tessera.llm.common import remainder
 from tessera.sources.tables import read_table
 
@@ -77,3 +77,15 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels that are alike at a cosine of 0.98 or more."""
+    return near_vectors.near_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, in steps of 1/1024 of its entries; one row for each component."""
+    rows = read_table(spark, data_dir, "embeddings")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("long") + 100_000)
+    return whitening.whiten(rows.where(whitening.finite("embedding")).select("vec_id", steps.alias("steps")), components=8, vector="steps")
