@@ -2,7 +2,7 @@
 
 As in suffix sorting by bucket pointers, text positions lie in buckets of equal q-grams, and buckets are refined by
 the bucket identifiers of later offsets, each round reusing the last one's identifiers:
-1, 2, 4, ... 64 bytes and at last the full passage length. Identifiers are hashes, so equal strings get equal ones
+1, 2, 4, ... bytes up to more than half the passage, and at last the full passage length. Identifiers are hashes, so equal strings get equal ones
 in every task without a global sort.
 
 Only positions that can still repeat are compared across the corpus. Every window of the passage length names as its
@@ -38,10 +38,12 @@ def window_buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     """For every start, the identifier of its window of ``length`` bytes, and the window's anchor."""
     byte = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
     buckets, depth = byte[data], 1
-    while depth < Q:
+    while 2 * depth <= length:  # so that two buckets cover the whole window
         buckets, depth = refine(buckets[:-depth], buckets[depth:]), 2 * depth
-    windows = mix(refine(buckets[: len(data) - length + 1], buckets[length - Q :]))
-    anchors, reach, span = mix(buckets), 1, length - Q + 1
+        if depth == Q:
+            anchors = mix(buckets)
+    windows = mix(refine(buckets[: len(data) - length + 1], buckets[length - depth :]))
+    reach, span = 1, length - Q + 1
     while 2 * reach <= span:
         anchors, reach = np.minimum(anchors[:-reach], anchors[reach:]), 2 * reach
     return windows, np.minimum(anchors[: len(windows)], anchors[span - reach :])
