@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, links, ranking
+from tessera.operators import graph, links, ranking, related
 from tessera.operators.rank_store import RankStore
 from tessera.session import ensure_checkpoint_dir, session_conf, work_dir
 from tessera.sinks.text import write_graph_state, write_ranking
@@ -126,6 +126,11 @@ def click_distances(spark: SparkSession, data_dir: str, start: str = "Index_Port
     return graph.click_distances(g.vertices, g.edges, start, work_dir(spark, "click_distances"))
 
 
+def related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """'See also' lists: for every page the ``k`` others that are most often linked from the same pages."""
+    return related.related_pages(page_graph(spark, data_dir).edges, work_dir(spark, "related_pages"), k)
+
+
 # ---------------------------------------------------------------- ranks
 
 def page_ranks_all(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
