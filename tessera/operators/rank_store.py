@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
+from tessera.session import complete_numbers
 
 
 class RankStore:
@@ -33,9 +34,7 @@ class RankStore:
 
     def last_step(self) -> int:
         """The latest completely stored step."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/ranks/step=*/_SUCCESS")
-        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
-        steps = [int(f.getPath().getParent().getName().removeprefix("step=")) for f in found or []]
+        steps = complete_numbers(self.spark, f"{self.path}/ranks", "step")
         if not steps:
             raise ValueError(f"no complete ranks are stored in {self.path}")
         return max(steps)

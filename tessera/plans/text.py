@@ -81,7 +81,7 @@ def _sum_counts(df: DataFrame) -> DataFrame:
 
 def word_count_store(spark: SparkSession, path: str) -> KeyedStore:
     """The stored word-count table, keyed by word, absorbing one batch per document."""
-    return KeyedStore(spark, path, _sum_counts, "doc_name")
+    return KeyedStore(spark, path, _sum_counts, "doc_name", ["word"])
 
 
 def merge_documents(store: KeyedStore, lines: DataFrame) -> int:

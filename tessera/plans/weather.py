@@ -253,7 +253,7 @@ def _add_sums(df: DataFrame) -> DataFrame:
 
 def station_means_store(spark: SparkSession, path: str) -> KeyedStore:
     """Per-station sums and counts, absorbing one batch per ingest file."""
-    return KeyedStore(spark, path, _add_sums, "src_file")
+    return KeyedStore(spark, path, _add_sums, "src_file", ["station_id"])
 
 
 def station_means_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +302,7 @@ def _keep_latest(df: DataFrame) -> DataFrame:
 
 def readings_latest_store(spark: SparkSession, path: str) -> KeyedStore:
     """Latest delivered value per (station, day, element), one batch per ingest file."""
-    return KeyedStore(spark, path, _keep_latest, "_batch")
+    return KeyedStore(spark, path, _keep_latest, "_batch", _LATEST_KEY)
 
 
 def latest_updates(feed: DataFrame) -> DataFrame:

@@ -49,6 +49,13 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def complete_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers ``n`` of the folders ``<name>=<n>`` under ``path`` that Spark has marked as completely written."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(f.getPath().getParent().getName().removeprefix(f"{name}=")) for f in found or [])
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the test suite and examples use."""
     return (

@@ -19,7 +19,7 @@ def start_word_count_stream(
     """Start the running word count; state and progress live under ``out_dir``."""
     lines = stream_table(spark, data_dir, "corpus_lines", max_files_per_trigger)
     counts = text.word_count(lines)
-    return start_update_stream(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint", available_now)
+    return start_update_stream(counts, f"{out_dir}/updates", ["word"], f"{out_dir}/checkpoint", available_now)
 
 
 def word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def start_station_tmax_stream(
     running = counted.groupBy("station_id").agg(
         F.sum("value").alias("sum_tmax"), F.count(F.lit(1)).alias("n_tmax")
     )
-    return start_update_stream(running, f"{out_dir}/updates", f"{out_dir}/checkpoint", available_now)
+    return start_update_stream(running, f"{out_dir}/updates", ["station_id"], f"{out_dir}/checkpoint", available_now)
 
 
 def station_tmax_result(spark: SparkSession, out_dir: str) -> DataFrame:
