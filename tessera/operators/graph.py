@@ -12,7 +12,8 @@ that links everywhere is spread over tasks. Edges are hash-partitioned by
 and part to them, and the per-destination partial sums back to the ranks,
 which stay hash-partitioned by ``page``. Each step's ranks are checkpointed
 to the shared folder, which keeps the plan flat across steps and lets a lost
-executor recompute only the current step.
+executor recompute only the current step. Ranks are summed exactly, so pages
+that tie keep equal ranks whatever the order and number of partitions.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.exact import double_sum
 from tessera.session import ensure_checkpoint_dir, session_conf
 
 ALPHA = 0.15
@@ -130,13 +132,13 @@ def inflow(edges: DataFrame, ranks: DataFrame, links_per_part: int = LINKS_PER_P
         weight = F.col("share") * F.col("mult")
     else:
         joined, weight = edges.join(shares, "src"), F.col("share")
-    return joined.groupBy(F.col("dst").alias("page")).agg(F.sum(weight).alias("inflow"))
+    return joined.groupBy(F.col("dst").alias("page")).agg(double_sum(weight).alias("inflow"))
 
 
 def dangling_mass(ranks: DataFrame) -> DataFrame:
     """One row: total rank of vertices without out-links (0 when there are none)."""
     return ranks.where(F.col("out_degree") == 0).agg(
-        F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling_mass")
+        F.coalesce(double_sum("rank"), F.lit(0.0)).alias("dangling_mass")
     )
 
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.exact import digit_groups
 from tessera.functions.parse import is_decimal_text, yyyymmdd_date
 
 TMIN = "TMIN"
@@ -224,57 +225,47 @@ def station_series(yearly: DataFrame) -> DataFrame:
     return yearly.groupBy("station_id").agg(F.sort_array(F.collect_list(entry)).alias("series"))
 
 
-def _two_decimals(whole: Column, fraction: Column, count: Column) -> Column:
-    """``(whole + fraction) / count`` rounded half away from zero to two decimals, as text.
+def _two_decimals(groups: Column, count: Column) -> Column:
+    """The sum given by :func:`digit_groups` over ``count``, rounded half away from zero to two decimals, as text.
 
-    A negative mean that rounds to zero prints ``-0.00``; a zero count
-    prints ``NULL``. Spark's decimal division keeps too few digits for this,
-    so the few rows of yearly sums are divided with Python's decimals.
+    A negative mean that rounds to zero prints ``-0.00``. The few rows of yearly sums are divided as Python's
+    integers, which have any length.
     """
     @F.pandas_udf("string")
-    def text(wholes: pd.Series, fractions: pd.Series, counts: pd.Series) -> pd.Series:
-        from decimal import ROUND_DOWN, ROUND_HALF_UP, Context, Decimal
+    def text(places: pd.Series, digits: pd.Series, counts: pd.Series) -> pd.Series:
+        shown = []
+        for place, digit, n in zip(places, digits, counts):
+            low = min(0, *place)
+            total, unit = sum(int(d) * 10 ** (9 * int(p - low)) for p, d in zip(place, digit)), 10 ** (-9 * int(low))
+            cents = (200 * abs(total) + n * unit) // (2 * n * unit)
+            shown.append(f"{'-' * (total < 0)}{cents // 100}.{cents % 100:02d}")
+        return pd.Series(shown)
 
-        exact = Context(prec=120, rounding=ROUND_DOWN)
-        cents = Decimal("0.01")
-        return pd.Series([
-            str(exact.divide(exact.add(w, f), Decimal(n)).quantize(cents, ROUND_HALF_UP, exact)) if n else "NULL"
-            for w, f, n in zip(wholes, fractions, counts)
-        ])
-
-    return text(whole, fraction, count)
+    return text(groups["place"], groups["digits"], count)
 
 
 def series_report(readings: DataFrame) -> DataFrame:
     """One text line per station: ``S1 [(1880,-50.00, 150.00), (1881,NULL, 30.00)]``.
 
     Years ascend, every year with data appears, and each mean is rounded
-    half away from zero from its exact sum and count. Whole parts and
-    fractions are summed apart, as decimals read straight from the text:
-    sums of up to 38 digits before and 28 after the point are exact.
+    half away from zero from its exact sum and count. Readings may have any
+    number of digits: nine at a time are summed apart, read straight from the text.
     """
     named = readings.withColumn("_text", F.col("value"))
     counted = counted_readings(named, MIN_MAX, keep=("_text",), with_year=True)
-    minus = F.when(F.col("_text").startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    parts = counted.select(
-        "station_id", "year", "element",
-        F.regexp_extract("_text", r"^-?[0-9]+", 0).cast("decimal(38,0)").alias("whole"),
-        (F.concat(F.lit("0"), F.regexp_extract("_text", r"\.[0-9]+", 0)).cast("decimal(29,28)") * minus).cast("decimal(29,28)").alias("fraction"),
-    )
-
-    def total(part: str, element: str) -> Column:
-        kind = "decimal(38,0)" if part == "whole" else "decimal(38,28)"
-        return F.coalesce(F.sum(F.when(F.col("element") == element, F.col(part))), F.lit(0)).cast(kind)
-
-    yearly = parts.groupBy("station_id", "year").agg(*(
-        column.alias(f"{name}_{side}")
-        for side, element in (("min", TMIN), ("max", TMAX))
-        for name, column in (("whole", total("whole", element)), ("fraction", total("fraction", element)), ("n", _side_count(element)))
-    ))
-    shown = yearly.select("station_id", "year", *(
-        _two_decimals(F.col(f"whole_{side}"), F.col(f"fraction_{side}"), F.col(f"n_{side}")).alias(side) for side in ("min", "max")))
-    entry = F.concat(F.lit("("), F.col("year").cast("string"), F.lit(","), "min", F.lit(", "), "max", F.lit(")"))
-    per_station = shown.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct(F.col("year"), entry.alias("text")))).alias("years"))
+    parts = counted.select("station_id", "year", "element", F.inline(digit_groups("_text")))
+    sums = parts.groupBy("station_id", "year", "element", "place").agg(F.sum("digits").alias("digits"), F.count(F.lit(1)).alias("n"))
+    # Every reading has digits at place 0.
+    means = sums.groupBy("station_id", "year", "element").agg(
+        F.collect_list(F.struct("place", "digits")).alias("groups"), F.max(F.when(F.col("place") == 0, F.col("n"))).alias("n"))
+    means = means.select("station_id", "year", "element", _two_decimals(F.col("groups"), F.col("n")).alias("mean"))
+
+    def side(element: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("element") == element, F.col("mean"))), F.lit("NULL"))
+
+    yearly = means.groupBy("station_id", "year").agg(
+        F.concat(F.lit("("), F.col("year").cast("string"), F.lit(","), side(TMIN), F.lit(", "), side(TMAX), F.lit(")")).alias("text"))
+    per_station = yearly.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("year", "text"))).alias("years"))
     line = F.concat(F.col("station_id"), F.lit(" ["), F.array_join(F.transform("years", lambda y: y["text"]), ", "), F.lit("]"))
     return per_station.select("station_id", line.alias("line"))
 
