@@ -145,41 +145,46 @@ def partition_sums(rows: DataFrame, statistic, size: int) -> np.ndarray:
     return total
 
 
-def _huber(z: np.ndarray, delta: float) -> np.ndarray:
-    return np.where(z >= 1.0, 0.0, np.where(z > 1.0 - delta, (1.0 - z) ** 2 / (2.0 * delta), 1.0 - z - delta / 2.0))
+#: Largest relative distance from the proven lower bound that a fitted model may have.
+PROVEN_GAP = 1e-6
 
 
-#: Largest relative distance from the proven lower bound that a fitted model may have.
-PROVEN_GAP = 1e-5
+def _multipliers(X: np.ndarray, s: np.ndarray, centres: list[tuple[np.ndarray, float]]) -> np.ndarray:
+    """The dual weight of each row, between 0 and 1, that the smooth problems solved so far have led to."""
+    alpha = np.zeros(len(s))
+    for w, delta in centres:
+        alpha = np.clip(alpha + (1.0 - s * (X @ w)) / delta, 0.0, 1.0)
+    return alpha
 
 
 def svm_fit(
     train: DataFrame,
     width: int,
     reg: float = 0.1,
-    rel_tol: float = 1e-7,
+    rel_tol: float = PROVEN_GAP,
     max_newton: int = 200,
+    max_rounds: int = 40,
 ) -> tuple[LinearModel, float]:
     """Minimise the regularised hinge loss; return the model and its objective.
 
-    The hinge is replaced by a Huberised hinge of width δ, which differs from
-    it by at most δ/2 per row, so the minimiser of the smooth problem is
-    within δ/2 of the true minimum. Newton's method solves the smooth problem
-    for δ = 1, 10⁻², 10⁻⁴, ... down to a fraction of ``rel_tol`` times the
-    objective, each level warm-started from the last. A Newton step is one
-    pass in which every task sums its rows' loss, gradient and Hessian
-    (sizes of the feature width, never of the row count); the step length is
-    the best of a ladder of lengths scored together in a second pass.
-
-    At the end the dual problem gives a lower bound of the minimum. Raises
-    RuntimeError unless the objective is proven to lie within ``PROVEN_GAP`` of it.
+    The method of multipliers: each round minimises the loss smoothed by a
+    width δ around the dual weights of the round before, which a row gets
+    from its features and the earlier solutions, so nothing is stored per row.
+    δ falls to 10⁻⁴; from there on the dual weights converge.
+    Newton's method solves a round. A Newton step is one pass in which every task sums
+    its rows' loss, gradient and Hessian (sizes of the feature width, never
+    of the row count); the step length is the best of a ladder of lengths
+    scored together in a second pass.
+
+    After each round the dual weights give a lower bound of the minimum. The rounds
+    end once the objective is proven to lie within ``rel_tol`` of it; RuntimeError is
+    raised if ``max_rounds`` do not reach that.
     """
     rows = train.select(_sign().alias("s"), "features").persist()
     n = rows.count()
     if n == 0:
         rows.unpersist()
         return LinearModel([0.0] * width), 0.0
-    w = np.zeros(width)
     ladder = np.array([2.0 ** k for k in range(2, -25, -1)])
     # Step lengths whose Newton statistics are computed ahead, in the same
     # pass as the ladder, so an accepted step needs no extra pass.
@@ -187,67 +192,71 @@ def svm_fit(
     iu = np.triu_indices(width)
     n_stats = 1 + width + len(iu[0])
 
-    def stats_at(X, s, v, delta):
-        z = s * (X @ v)
-        band = (z < 1.0) & (z > 1.0 - delta)
-        slope = np.where(z <= 1.0 - delta, -1.0, np.where(band, -(1.0 - z) / delta, 0.0))
-        xb = X[band]
-        return np.concatenate(([_huber(z, delta).sum()], (slope * s) @ X, (xb.T @ xb)[iu]))
+    def smooth(z, before, delta):
+        """Dual weights and smoothed losses of rows with the margins ``z``."""
+        alpha = np.clip(before + (1.0 - z) / delta, 0.0, 1.0)
+        return alpha, alpha * (1.0 - z) - delta / 2.0 * (alpha - before) ** 2
+
+    def stats_at(X, s, v, before, delta):
+        alpha, loss = smooth(s * (X @ v), before, delta)
+        xb = X[(alpha > 0.0) & (alpha < 1.0)]
+        return np.concatenate(([loss.sum()], -(alpha * s) @ X, (xb.T @ xb)[iu]))
 
-    def newton_stats(w, delta):
-        return partition_sums(rows, lambda X, s: stats_at(X, s, w, delta), n_stats) / n
+    def newton_stats(w, centres, delta):
+        return partition_sums(rows, lambda X, s: stats_at(X, s, w, _multipliers(X, s, centres), delta), n_stats) / n
 
-    def ladder_pass(w, direction, delta):
+    def ladder_pass(w, direction, centres, delta):
         def stat(X, s):
-            z, zd = s * (X @ w), s * (X @ direction)
-            losses = [_huber(z + t * zd, delta).sum() for t in ladder]
-            extra = [stats_at(X, s, w + ladder[k] * direction, delta) for k in ahead]
+            before, z, zd = _multipliers(X, s, centres), s * (X @ w), s * (X @ direction)
+            losses = [smooth(z + t * zd, before, delta)[1].sum() for t in ladder]
+            extra = [stats_at(X, s, w + ladder[k] * direction, before, delta) for k in ahead]
             return np.concatenate([losses, *extra])
         out = partition_sums(rows, stat, len(ladder) + len(ahead) * n_stats) / n
         return out[: len(ladder)], out[len(ladder):].reshape(len(ahead), n_stats)
 
-    def bounds(w, delta):
-        """The objective at ``w``, and the dual value of its slopes, which no objective value is below."""
+    def bounds(w, centres):
+        """The objective at ``w``, and the dual value of the rows' weights, which no objective value is below."""
         def stat(X, s):
-            z = s * (X @ w)
-            alpha = np.clip((1.0 - z) / delta, 0.0, 1.0)
-            return np.concatenate(([np.maximum(0.0, 1.0 - z).sum(), alpha.sum()], (alpha * s) @ X))
-        loss, slopes, *pull = partition_sums(rows, stat, 2 + width) / n
-        return float(loss + 0.5 * reg * (w @ w)), float(slopes - 0.5 * np.dot(pull, pull) / reg)
+            alpha = _multipliers(X, s, centres)
+            return np.concatenate(([np.maximum(0.0, 1.0 - s * (X @ w)).sum(), alpha.sum()], (alpha * s) @ X))
+        loss, weights, *pull = partition_sums(rows, stat, 2 + width) / n
+        return float(loss + 0.5 * reg * (w @ w)), float(weights - 0.5 * np.dot(pull, pull) / reg)
+
+    def solve(w, centres, delta):
+        row = newton_stats(w, centres, delta)
+        for _ in range(max_newton):
+            f0 = row[0] + 0.5 * reg * float(w @ w)
+            grad = row[1 : 1 + width] + reg * w
+            # What the gradient leaves open between objective and bound.
+            if grad @ grad / (2.0 * reg) <= 0.05 * rel_tol * abs(f0):
+                break
+            upper = np.zeros((width, width))
+            upper[iu] = row[1 + width :]
+            hess = (upper + upper.T - np.diag(np.diag(upper))) / delta + reg * np.eye(width)
+            direction = -np.linalg.solve(hess, grad)
+            losses, ahead_stats = ladder_pass(w, direction, centres, delta)
+            values = [loss + 0.5 * reg * float((w + t * direction) @ (w + t * direction)) for t, loss in zip(ladder, losses)]
+            best = int(np.argmin(values))
+            if values[best] >= f0:
+                break
+            w = w + ladder[best] * direction
+            row = ahead_stats[ahead.index(best)] if best in ahead else newton_stats(w, centres, delta)
+        return w
 
-    delta, least = 1.0, -math.inf
+    w, delta, centres, least, found = np.zeros(width), 1.0, [], -math.inf, (math.inf, None)
     try:
-        while True:
-            row = newton_stats(w, delta)
-            for _ in range(max_newton):
-                f0 = row[0] + 0.5 * reg * float(w @ w)
-                grad = row[1 : 1 + width] + reg * w
-                upper = np.zeros((width, width))
-                upper[iu] = row[1 + width :]
-                hess = (upper + upper.T - np.diag(np.diag(upper))) / delta + reg * np.eye(width)
-                direction = -np.linalg.solve(hess, grad)
-                decrement = float(-grad @ direction)
-                # Half the Newton decrement estimates the remaining gap.
-                if decrement <= 2e-3 * rel_tol * max(f0, 1e-12):
-                    break
-                losses, ahead_stats = ladder_pass(w, direction, delta)
-                values = [loss + 0.5 * reg * float((w + t * direction) @ (w + t * direction)) for t, loss in zip(ladder, losses)]
-                best = int(np.argmin(values))
-                if values[best] >= f0:
-                    break
-                w = w + ladder[best] * direction
-                row = ahead_stats[ahead.index(best)] if best in ahead else newton_stats(w, delta)
-            objective, below = bounds(w, delta)
-            least = max(least, below)  # every level bounds the same minimum
-            floor = 0.25 * rel_tol * objective
-            if delta <= floor:
-                if objective - least > PROVEN_GAP * objective:
-                    raise RuntimeError(f"the solver stopped at {objective}, which may be above the minimum by {objective - least}")
-                break
-            delta = max(delta / 100.0, floor)
+        for _ in range(max_rounds):
+            w = solve(w, centres, delta)
+            centres = [*centres, (w, delta)]
+            objective, below = bounds(w, centres)
+            least, found = max(least, below), min(found, (objective, w), key=lambda f: f[0])  # every round bounds the same minimum
+            if found[0] - least <= rel_tol * found[0]:
+                return LinearModel(found[1].tolist()), found[0]
+            if delta > 1e-4:
+                centres, delta = [], delta / 100.0
     finally:
         rows.unpersist()
-    return LinearModel(w.tolist()), objective
+    raise RuntimeError(f"the solver stopped at {found[0]}, which may be above the minimum by {found[0] - least}")
 
 
 # ---------------------------------------------------------------- random forest

@@ -173,3 +173,26 @@ def test_tuning_saves_the_forest_it_chose(spark, tiny, scratch):
     best = [r for r in rows if r.chosen]
     assert len(best) == 1 and best[0].cv_accuracy == max(r.cv_accuracy for r in rows)
     assert len(classify.load_forest(f"{scratch}/model").trees) == best[0].n_trees
+
+
+@pytest.mark.parametrize("rows", [
+    [(1.0, [1.0, 0.0])],
+    [(1.0, [3.0, 1.0]), (0.0, [-3.0, 1.0])] * 4,  # separable
+    [(1.0, [1.0, 2.0]), (0.0, [1.0, 2.0])],  # the same features in both classes
+    [(float(i % 3 == 0), [float(i % 7), 1e-3 * i]) for i in range(60)],
+])
+def test_svm_is_proven_optimal_on_small_tables(spark, rows):
+    model, objective = classify.svm_fit(spark.createDataFrame(rows, "label double, features array<double>"), 2)
+    x, s = np.array([r[1] for r in rows]), np.array([2 * r[0] - 1 for r in rows])
+
+    def f(w):
+        return np.maximum(0, 1 - s * (x @ w)).mean() + 0.05 * w @ w
+
+    w = np.array(model.weights)
+    assert objective == pytest.approx(f(w), rel=1e-12)
+    rng = np.random.default_rng(1)
+    assert all(f(w + rng.normal(size=2) * 10.0 ** rng.uniform(-7, 0)) >= objective * (1 - 1e-6) for _ in range(2000))
+
+
+def test_svm_is_proven_optimal_on_the_smallest_folder(spark, tiny):
+    assert plans.svm_fit_converged(spark, tiny).count() == 12  # an unproven fit raises an error
