@@ -134,7 +134,8 @@ class WordEncoder:
 
     def _new(self, word: str) -> bytes:
         stem = word.rstrip(self._PUNCTUATION)
-        if stem == word or not stem[-1:].isalnum():
+        # Other stems may end in a mark once they are in lower case, which goes with the punctuation.
+        if stem == word or not stem.isascii() or not stem[-1:].isalnum():
             return self._word(word)
         return b"".join(self.known.get(x) or self.known.setdefault(x, self._word(x)) for x in (stem, word[len(stem):]))
 
