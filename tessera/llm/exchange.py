@@ -102,7 +102,7 @@ def count_keys(blocks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.nda
         if rows:
             yield answer(part, rows)
 
-    dealt = blocks.mapInArrow(asks, ASKS).repartition(parts, "part").sortWithinPartitions("part")
+    dealt = blocks.mapInArrow(asks, ASKS).repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part")
     return dealt.mapInArrow(answers, ANSWERS)
 
 
@@ -130,4 +130,4 @@ def answered(blocks: DataFrame, answers: list[tuple[DataFrame, int]], use: Calla
                 yield from use(row, [np.concatenate([*x, np.zeros(0, np.uint64)]).reshape(-1, n) for x, n in zip(held, widths)])
                 held = [[] for _ in widths]
 
-    return rows.repartition("block").sortWithinPartitions("block", "kind", "part").mapInArrow(apply, schema)
+    return rows.repartition(max(1, blocks.count()), "block").sortWithinPartitions("block", "kind", "part").mapInArrow(apply, schema)
