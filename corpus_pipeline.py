@@ -34,7 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies; rows equal in id and text count as one."""
     stay = near_copies.near_copy_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("group"))).select(F.col("doc_id").alias("stays")).distinct()
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("stays")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = _with_row(docs).join(stay, F.col("row.doc_id").eqNullSafe(F.col("stays")), "left_semi")
+    return kept.select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; a null text becomes empty."""
-    found = pii.personal_data(_with_row(docs), key="row").select("row.*", F.col("masked").alias("_masked"))
-    new = {"text": F.col("_masked")} | ({"n_chars": F.length("_masked").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return found.withColumns(new).select(*(F.col(f"`{c}`") for c in docs.columns))
+    found = pii.personal_data(_with_row(docs), key="row")
+    new = {"text": F.col("masked")} | ({"n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return found.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
