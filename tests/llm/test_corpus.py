@@ -38,7 +38,7 @@ def test_pipeline_cleans_the_corpus(spark, tmp_path):
     plain = " ".join(f"word{i} of the text" for i in range(60))
     passage = " ".join(f"question{i}" for i in range(20))
     rows = [(1, plain, "en"), (2, plain + " end", "en"), (3, f"some words {passage} and more", "en"), (4, "mail a@b.org please", "en"), (5, "12 !", None), (6, None, "en")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("row", F.lit(1)).withColumn("masked", F.lit("m"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("row", F.lit(1)).withColumns({c: F.lit("m") for c in ("masked", "_masked", "stays", "a.b")})
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
