@@ -13,6 +13,7 @@ documents' start positions, and for each level chunks, bitmap and directory.
 from __future__ import annotations
 
 import json
+import unicodedata
 import uuid
 import zlib
 
@@ -134,8 +135,8 @@ class WordEncoder:
 
     def _new(self, word: str) -> bytes:
         stem = word.rstrip(self._PUNCTUATION)
-        # Other stems may end in a mark once they are in lower case, which goes with the punctuation.
-        if stem == word or not stem.isascii() or not stem[-1:].isalnum():
+        # Normalised and in lower case some letters end in a mark, which goes with the punctuation.
+        if stem == word or not stem or not stem[-1].isalnum() or not unicodedata.normalize("NFC", stem[-1].lower())[-1].isalnum():
             return self._word(word)
         return b"".join(self.known.get(x) or self.known.setdefault(x, self._word(x)) for x in (stem, word[len(stem):]))
 
