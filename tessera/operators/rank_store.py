@@ -22,10 +22,13 @@ class RankStore:
 
     def start(self, vertices: DataFrame, edges: DataFrame) -> None:
         """Store the graph and its even start ranks as step 0."""
-        edges.select("src", "dst").write.mode("overwrite").parquet(f"{self.path}/edges")
+        self.save_edges(edges)
         vertices = graph.prepare_vertices(vertices.select("page", "out_degree"))
         self.save(0, vertices.withColumn("rank", F.lit(1.0 / max(1, vertices.count()))))
 
+    def save_edges(self, edges: DataFrame) -> None:
+        edges.select("src", "dst").write.mode("overwrite").parquet(f"{self.path}/edges")
+
     def save(self, step: int, ranks: DataFrame) -> None:
         ranks.select("page", "out_degree", "rank").write.mode("overwrite").parquet(f"{self.path}/ranks/step={step}")
 

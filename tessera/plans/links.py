@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, links, ranking, related
+from tessera.operators.link_store import LinkGraphStore
 from tessera.operators.rank_store import RankStore
 from tessera.session import ensure_checkpoint_dir, session_conf, work_dir
 from tessera.sinks.text import write_graph_state, write_ranking
@@ -131,6 +132,23 @@ def related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return related.related_pages(page_graph(spark, data_dir).edges, work_dir(spark, "related_pages"), k)
 
 
+def link_graph_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the dump file by file into a new stored graph and report what each file changed."""
+    return run_link_graph_changes(spark, data_dir, work_dir(spark, "link_graph_changes"))
+
+
+def run_link_graph_changes(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Bring the graph stored in ``store_dir`` up to date with the dump; files merged before are skipped.
+
+    Returns the pages and links that every file added, changed and removed.
+    """
+    dump, store = read_table(spark, data_dir, "page_dump"), LinkGraphStore(spark, store_dir)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGES_PER_BATCH)}):
+        for (name,) in dump.select("dump_file").distinct().orderBy("dump_file").collect():
+            store.merge(name, dump.where(F.col("dump_file") == name))
+    return store.changes()
+
+
 # ---------------------------------------------------------------- ranks
 
 def page_ranks_all(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
@@ -170,21 +188,29 @@ def page_rank_leaky_top100(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_k_distinct_scores(ranks, "rank", "page", 100)
 
 
-def run_page_rank_leaky_top100(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_page_rank_leaky_top100(spark: SparkSession, data_dir: str, out_dir: str, state: str = "text") -> DataFrame:
     """Leaky ranking job that writes the graph state after parsing and after
-    every step, then one ``rank<TAB>page`` file of the top distinct ranks."""
+    every step, then one ``rank<TAB>page`` file of the top distinct ranks.
+
+    The text state stops at page names with ``,`` or ``->``. With ``state="table"``
+    it is kept as a :class:`RankStore`, where names may hold any text.
+    """
+    if state not in ("text", "table"):
+        raise ValueError("state must be 'text' or 'table'")
     g = page_graph(spark, data_dir)
     p = g.records.count()
-    lists = graph.adjacency(g.vertices.select("page"), g.edges).select("page", "outlinks")
-    start = lists.join(g.vertices.select("page", "is_page"), "page").select(
-        "page", "outlinks",
-        F.when(F.col("is_page"), F.lit(1.0 / p) if p else F.lit(0.0)).otherwise(F.lit(0.0)).alias("rank"),
-    )
-    write_graph_state(start, f"{out_dir}/state/iter_00")
+    lists, store = graph.adjacency(g.vertices.select("page"), g.edges).select("page", "outlinks"), RankStore(spark, f"{out_dir}/state")
 
     def save(i: int, ranks: DataFrame) -> None:
-        write_graph_state(lists.join(ranks.select("page", "rank"), "page"), f"{out_dir}/state/iter_{i:02d}")
-
+        if state == "table":
+            store.save(i, ranks)
+        else:
+            write_graph_state(lists.join(ranks.select("page", "rank"), "page"), f"{out_dir}/state/iter_{i:02d}")
+
+    if state == "table":
+        store.save_edges(g.edges)
+    first = F.when(F.col("is_page"), F.lit(1.0 / p) if p else F.lit(0.0)).otherwise(F.lit(0.0))
+    save(0, g.vertices.withColumn("rank", first))
     ranks = graph.pagerank_leaky(g.vertices, g.edges, p, on_step=save).select("page", "rank")
     top = ranking.top_k_distinct_scores(ranks, "rank", "page", 100)
     write_ranking(top, f"{out_dir}/ranking", "rank", "page", style="tab")
