@@ -21,9 +21,11 @@ from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 # Solver statistics run this module's functions on executors; shipping them
 # by value means executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -323,6 +325,78 @@ def load_forest(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)
 
 
+def shuffled_feature(df: DataFrame, keys: tuple[str, ...], repeats: int = 5, block_rows: int = 10_000) -> DataFrame:
+    """Every row once for each feature and repeat, with that feature's value taken from another row at random.
+
+    ``df`` has ``features`` and ``label``; the result adds ``feature_index`` (from 1). For each repeat the rows are
+    dealt to new random blocks of about ``block_rows``, and within a block every row takes the value of the next one in
+    a random order, so no permutation ever needs all rows in one place.
+    """
+    blocks = max(1, round(df.count() / block_rows))
+    drawn = df.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).select(
+        "features", "label", "_repeat", F.xxhash64("_repeat", *keys).alias("_draw"))
+    block = Window.partitionBy("_repeat", F.pmod(F.xxhash64("_draw"), F.lit(blocks))).orderBy("_draw")
+    other = F.coalesce(F.lead("features").over(block), F.first("features").over(block))
+    paired = drawn.withColumn("_other", other).withColumn(
+        "feature_index", F.explode(F.sequence(F.lit(1), F.size("features"))))
+    mixed = F.transform("features", lambda x, i: F.when(i == F.col("feature_index") - 1, F.get("_other", i)).otherwise(x))
+    return paired.select("feature_index", "label", mixed.alias("features"))
+
+
+def feature_importance(model: RandomForestClassificationModel, df: DataFrame, keys: tuple[str, ...], width: int) -> DataFrame:
+    """Accuracy that the forest loses when one feature's values are shuffled: ``(feature_index, accuracy, importance)``.
+
+    Both are NULL without rows. The importance of a feature that no tree uses is exactly 0.
+    """
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    whole = forest_votes(model, df).agg(right.alias("accuracy"))
+    shuffled = forest_votes(model, shuffled_feature(df, keys)).groupBy("feature_index").agg(right.alias("_shuffled"))
+    features = df.sparkSession.range(1, width + 1).select(F.col("id").cast("int").alias("feature_index"))
+    return features.join(shuffled, "feature_index", "left").crossJoin(F.broadcast(whole)).select(
+        "feature_index", "accuracy", (F.col("accuracy") - F.col("_shuffled")).alias("importance"))
+
+
+# ---------------------------------------------------------------- drift
+
+def feature_drift(train: DataFrame, score: DataFrame, width: int) -> DataFrame:
+    """How differently each feature is distributed in two tables, by the largest gap between their shares up to a value.
+
+    Returns ``(feature_index, n_train, n_score, mean_train, mean_score, distance)`` for all ``width`` features. Equal
+    values are counted first. The running totals are then taken within ranges of values, each in its own task, and
+    moved up by the totals of the ranges below, so a feature with ever new values needs no single task either.
+    """
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+
+    def values(df: DataFrame, train: int) -> DataFrame:
+        return df.select(F.posexplode("features").alias("i", "value"), F.lit(train).alias("t"), F.lit(1 - train).alias("s"))
+
+    counts = values(train, 1).unionByName(values(score, 0)).groupBy("i", "value").agg(F.sum("t").alias("t"), F.sum("s").alias("s"))
+    # Ranges are drawn from a sample, so they are stored before they are used twice.
+    ranges = counts.repartitionByRange("i", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    below = Window.partitionBy("i").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("i")
+    totals = ranges.groupBy("i", "range").agg(
+        F.sum("t").alias("t"), F.sum("s").alias("s"),
+        F.sum(F.col("t") * F.col("value")).alias("sum_t"), F.sum(F.col("s") * F.col("value")).alias("sum_s"))
+    offsets = totals.select(
+        "i", "range", *(F.coalesce(F.sum(c).over(below), F.lit(0)).alias(f"below_{c}") for c in ("t", "s")),
+        *(F.sum(c).over(every).alias(f"all_{c}") for c in ("t", "s", "sum_t", "sum_s")))
+    upto = Window.partitionBy("i", "range").orderBy("value")
+    running = ranges.select("i", "range", *(F.sum(c).over(upto).alias(c) for c in ("t", "s"))).join(F.broadcast(offsets), ["i", "range"])
+
+    def share(c: str) -> Column:
+        return F.try_divide(F.col(f"below_{c}") + F.col(c), F.col(f"all_{c}"))
+
+    found = running.groupBy("i").agg(
+        F.max(F.abs(share("t") - share("s"))).alias("distance"), *(F.first(f"all_{c}").alias(c) for c in ("t", "s", "sum_t", "sum_s")))
+    features = spark.range(width).select(F.col("id").cast("int").alias("i"))
+    return features.join(found, "i", "left").select(
+        (F.col("i") + 1).alias("feature_index"),
+        F.coalesce("t", F.lit(0)).alias("n_train"), F.coalesce("s", F.lit(0)).alias("n_score"),
+        F.try_divide("sum_t", "t").alias("mean_train"), F.try_divide("sum_s", "s").alias("mean_score"), "distance")
+
+
 # ---------------------------------------------------------------- metrics
 
 def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> float:

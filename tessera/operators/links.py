@@ -83,18 +83,52 @@ class _Walk:
             self.depth -= 1
 
 
-def strict_links(html: str) -> list[str] | None:
-    """Container hrefs of a well-formed XHTML page, or None when it is not XML."""
+class _TextWalk(_Walk):
+    """Collect the text below article containers too; tags, comments and undeclared entities separate words."""
+
+    __slots__ = ("text",)
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.text: list[str] = []
+
+    def characters(self, data: str) -> None:
+        if self.depth:
+            self.text.append(data)
+
+    def separate(self, *_) -> None:
+        self.characters(" ")
+
+    def start(self, name: str, attrs: dict[str, str]) -> None:
+        self.separate()
+        super().start(name, attrs)
+
+    def end(self, name: str) -> None:
+        self.separate()
+        super().end(name)
+
+
+def _walk_page(html: str, with_text: bool) -> _Walk | None:
     parser = expat.ParserCreate()
     parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
-    walk = _Walk()
+    walk = _TextWalk() if with_text else _Walk()
     parser.StartElementHandler = walk.start
     parser.EndElementHandler = walk.end
+    if with_text:
+        parser.buffer_text = True
+        parser.CharacterDataHandler = walk.characters
+        parser.CommentHandler = parser.SkippedEntityHandler = walk.separate
     try:
         parser.Parse(html, True)
     except expat.ExpatError:
         return None
-    return walk.hrefs
+    return walk
+
+
+def strict_links(html: str) -> list[str] | None:
+    """Container hrefs of a well-formed XHTML page, or None when it is not XML."""
+    walk = _walk_page(html, with_text=False)
+    return None if walk is None else walk.hrefs
 
 
 class _LenientWalk(HTMLParser):
@@ -150,36 +184,46 @@ _PARSED_FIELDS = [
 ]
 
 
-def _parse_batches(batches, keys: list[str], lenient: bool):
+def _parse_batches(batches, keys: list[str], lenient: bool, with_text: bool):
     for batch in batches:
         htmls = batch.column("html").to_pylist()
         reasons = batch.column("reason").to_pylist()
-        accepted, why, hrefs = [], [], []
+        accepted, why, hrefs, texts = [], [], [], []
         for html, reason in zip(htmls, reasons):
-            links = None
+            links = text = None
             if reason is None:
-                links = strict_links(html)
-                if links is None:
+                walk = _walk_page(html, with_text)
+                if walk is not None:
+                    links = walk.hrefs
+                    text = "".join(walk.text) if with_text else None
+                else:
                     reason = REASON_NOT_XML
                     if lenient:
                         links = lenient_links(html)
             accepted.append(reason is None)
             why.append(reason)
             hrefs.append(links)
+            texts.append(text)
         cols = [batch.column(k) for k in keys] + [
             pa.array(accepted, pa.bool_()), pa.array(why, pa.string()),
             pa.array(hrefs, pa.list_(pa.string())),
         ]
-        yield pa.RecordBatch.from_arrays(cols, names=keys + ["accepted", "reason", "hrefs"])
+        names = keys + ["accepted", "reason", "hrefs"]
+        if with_text:
+            cols, names = [*cols, pa.array(texts, pa.string())], [*names, "text"]
+        yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
-def parse_pages(dump: DataFrame, keys: tuple[str, ...] = ("dump_file", "line_no"), lenient: bool = False) -> DataFrame:
+def parse_pages(
+    dump: DataFrame, keys: tuple[str, ...] = ("dump_file", "line_no"), lenient: bool = False, with_text: bool = False
+) -> DataFrame:
     """Validate every record and extract its container links in one pass.
 
     Returns ``(*keys, page, accepted, reason, hrefs)``. ``hrefs`` lists the
     container links of an accepted page in document order. With ``lenient``,
     a page rejected as ``not_xml`` also gets the links read by the tolerant
-    HTML parser (it stays rejected).
+    HTML parser (it stays rejected). ``with_text`` adds ``text``, all that an
+    accepted page says inside its article containers.
     """
     split = split_records(dump)
     reason = name_reason(F.col("page"))
@@ -195,9 +239,10 @@ def parse_pages(dump: DataFrame, keys: tuple[str, ...] = ("dump_file", "line_no"
             StructField("reason", StringType(), True),
             StructField("hrefs", ArrayType(StringType()), True),
         ]
+        + [StructField("text", StringType(), True)] * with_text
     )
     names = [*keys, "page"]
-    return prepared.mapInArrow(lambda it: _parse_batches(it, names, lenient), schema)
+    return prepared.mapInArrow(lambda it: _parse_batches(it, names, lenient, with_text), schema)
 
 
 def container_links(parsed: DataFrame, keys: tuple[str, ...] = ("dump_file", "line_no")) -> DataFrame:

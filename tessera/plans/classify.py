@@ -8,12 +8,14 @@ jobs. Models are saved under a ``model`` folder and loaded back for scoring.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classify
-from tessera.session import work_dir
+from tessera.session import read_stored, shared_root, work_dir
 from tessera.sinks.text import write_metrics, write_predictions
 from tessera.sources.features import WIDTH, parse_feature_lines
 from tessera.sources.tables import read_table
@@ -200,9 +202,41 @@ def train_forest(spark: SparkSession, data_dir: str):
         train.unpersist()
 
 
+SAVED_FORESTS = "digest STRING, folder STRING"
+
+
+def _saved_forests(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/tessera/saved_forests"
+
+
+def _training_digest(spark: SparkSession, data_dir: str) -> str:
+    """Names the training rows of a data folder, whatever their order."""
+    row = F.xxhash64("features", "label")
+    rows = accepted(spark, data_dir, "train_rows")
+    sums = rows.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)")), F.sum(F.xxhash64(row, F.lit(1)).cast("decimal(20,0)"))).first()
+    return "_".join(map(str, (SEED, *sums)))
+
+
+def _save_forest(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    out = work_dir(spark, "forest_train_validate")
+    metrics = run_forest_train_validate(spark, data_dir, data_dir, out)
+    known = spark.createDataFrame([(_training_digest(spark, data_dir), f"{out}/model")], SAVED_FORESTS)
+    known.coalesce(1).write.mode("append").parquet(_saved_forests(spark))
+    return f"{out}/model", metrics
+
+
+def saved_forest(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the forest that was trained on these rows and saved; trains and validates one if there is none."""
+    known = read_stored(spark, _saved_forests(spark), SAVED_FORESTS)
+    found = known.where(F.col("digest") == _training_digest(spark, data_dir)).first()
+    if found:
+        return found["folder"]
+    return _save_forest(spark, data_dir)[0]
+
+
 def forest_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest, validate it by majority vote, and save metrics and model."""
-    return run_forest_train_validate(spark, data_dir, data_dir, work_dir(spark, "forest_train_validate"))
+    return _save_forest(spark, data_dir)[1]
 
 
 def run_forest_train_validate(spark: SparkSession, train_dir: str, validation_dir: str, out_dir: str) -> DataFrame:
@@ -224,10 +258,8 @@ def forest_soft_vote_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the forest, load it back and score the unlabeled lines."""
-    out = work_dir(spark, "forest_batch_score")
-    classify.save_forest(train_forest(spark, data_dir), f"{out}/model")
-    return run_forest_batch_score(spark, f"{out}/model", data_dir)
+    """Score the unlabeled lines with the saved forest."""
+    return run_forest_batch_score(spark, saved_forest(spark, data_dir), data_dir)
 
 
 def run_forest_batch_score(spark: SparkSession, model_dir: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -309,27 +341,33 @@ def run_forest_tuning(
     trees: tuple[int, ...] = (10, 40),
     depths: tuple[int, ...] = (5, 10),
     folds: int = 5,
+    parallel: int = 5,
 ) -> DataFrame:
     """Choose trees and depth by cross-validation, then train on all rows and save to ``<out_dir>/model``.
 
     Rows are dealt to folds by a hash of their features, so copies of a row
     stay together and every setting sees the same folds. The best share of
     right held-out predictions wins, ties to fewer trees, then less depth.
+    ``parallel`` trainings run at a time.
     """
     rows = accepted(spark, data_dir, "train_rows").withColumn(
         "fold", F.pmod(F.xxhash64("features"), F.lit(folds))
     ).select("features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = rows.count()
-        results = []
-        for n_trees in trees:
-            for depth in depths:
-                right = 0
-                for fold in range(folds):
-                    model = classify.train_forest(rows.where(F.col("fold") != fold), SEED, n_trees, depth)
-                    scored = classify.forest_votes(model, rows.where(F.col("fold") == fold))
-                    right += scored.where(F.col("prediction") == F.col("label")).count()
-                results.append((n_trees, depth, right / n))
+        settings = [(n_trees, depth) for n_trees in trees for depth in depths]
+
+        def held_out(task: tuple[tuple[int, int], int]) -> int:
+            (n_trees, depth), fold = task
+            model = classify.train_forest(rows.where(F.col("fold") != fold), SEED, n_trees, depth)
+            scored = classify.forest_votes(model, rows.where(F.col("fold") == fold))
+            return scored.where(F.col("prediction") == F.col("label")).count()
+
+        # A single training leaves executors idle between its many short steps.
+        tasks = [(s, fold) for s in settings for fold in range(folds)]
+        with ThreadPoolExecutor(parallel) as pool:
+            right = list(pool.map(inheritable_thread_target(spark)(held_out), tasks))
+        results = [(*s, sum(right[i * folds:(i + 1) * folds]) / n) for i, s in enumerate(settings)]
         best = min(results, key=lambda r: (-r[2], r[0], r[1]))
         classify.save_forest(classify.train_forest(rows, SEED, best[0], best[1]), f"{out_dir}/model")
     finally:
@@ -337,3 +375,43 @@ def run_forest_tuning(
     return spark.createDataFrame(
         [(*r, r == best) for r in results], "n_trees INT, max_depth INT, cv_accuracy DOUBLE, chosen BOOLEAN"
     )
+
+
+# ---------------------------------------------------------------- watching a model
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the saved forest relies on."""
+    return run_feature_importance(spark, saved_forest(spark, data_dir), data_dir)
+
+
+def run_feature_importance(spark: SparkSession, model_dir: str, data_dir: str) -> DataFrame:
+    """Validation accuracy that the forest in ``model_dir`` loses when one feature's values are shuffled."""
+    rows = accepted(spark, data_dir, "validation_rows")
+    return classify.feature_importance(classify.load_forest(model_dir), rows, ("file_name", "line_no"), N_FEATURES)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rows to be scored have drifted from the training rows, feature by feature."""
+    return classify.feature_drift(accepted(spark, data_dir, "train_rows"), accepted(spark, data_dir, "score_rows"), N_FEATURES)
+
+
+_FEATURE = "regexp_full_match(x, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+
+FEATURE_DRIFT_SQL = f"""
+WITH t AS (SELECT string_split(line, ',') AS p FROM train_rows),
+s AS (SELECT string_split(line, ',') AS p FROM score_rows),
+v AS (
+  SELECT i, CAST(p[i] AS DOUBLE) AS v, 1 AS t, 0 AS s FROM t, range(1, 13) r(i)
+  WHERE len(p) = 13 AND p[13] IN ('0', '1') AND len(list_filter(p[1:12], lambda x: NOT {_FEATURE})) = 0
+  UNION ALL
+  SELECT i, CAST(p[i] AS DOUBLE), 0, 1 FROM s, range(1, 13) r(i)
+  WHERE len(p) = 13 AND len(list_filter(p[1:12], lambda x: NOT {_FEATURE})) = 0
+),
+c AS (
+  SELECT i, v * t AS vt, v * s AS vs, sum(t) OVER w AS ct, sum(s) OVER w AS cs, sum(t) OVER g AS nt, sum(s) OVER g AS ns
+  FROM v WINDOW w AS (PARTITION BY i ORDER BY v), g AS (PARTITION BY i)
+)
+SELECT CAST(i AS INTEGER) AS feature_index, CAST(any_value(nt) AS BIGINT) AS n_train, CAST(any_value(ns) AS BIGINT) AS n_score,
+       sum(vt) / any_value(nt) AS mean_train, sum(vs) / any_value(ns) AS mean_score, max(abs(ct / nt - cs / ns)) AS distance
+FROM c GROUP BY i
+"""

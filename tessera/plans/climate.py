@@ -34,6 +34,26 @@ def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.temperature_trend(read_table(spark, data_dir, "readings"))
 
 
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more days in a row with a maximum of at least 30 °C, for every station."""
+    return climate.heat_waves(climate.daily_table(read_table(spark, data_dir, "readings")))
+
+
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set suspect readings aside under the shared folder and return them."""
+    return run_suspect_readings(spark, data_dir, work_dir(spark, "suspect_readings"))
+
+
+def run_suspect_readings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Divide the counted readings into ``<out_dir>/suspect=true`` and ``<out_dir>/suspect=false``; return the suspect ones.
+
+    A reading is suspect when it lies far outside what its station reports in that calendar month.
+    """
+    marked = climate.mark_suspect(read_table(spark, data_dir, "readings"))
+    marked.write.mode("overwrite").partitionBy("suspect").parquet(out_dir)
+    return spark.read.schema(marked.schema).parquet(out_dir).where("suspect").drop("suspect")
+
+
 _NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"
 _REAL_DAY = "regexp_full_match(obs_date, '[0-9]{8}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL"
 
@@ -75,6 +95,33 @@ SELECT station_id, CAST(count(*) AS BIGINT) AS n_years, min(year) AS first_year,
 FROM y GROUP BY station_id
 """
 
+HEAT_WAVES_SQL = f"""
+WITH hot AS (
+  SELECT station_id, obs_date, tmax,
+         obs_date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY obs_date) AS INTEGER) AS run
+  FROM ({STATION_DAILY_TABLE_SQL}) WHERE tmax >= 300
+)
+SELECT station_id, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS BIGINT) AS n_days, max(tmax) AS max_tmax
+FROM hot GROUP BY station_id, run HAVING count(*) >= 3
+"""
+
+SUSPECT_READINGS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (src_file, line_no) src_file, line_no, station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date,
+         element, CAST(value AS DECIMAL(30, 6)) AS v
+  FROM readings
+  WHERE element IN ('TMIN', 'TMAX') AND {_REAL_DAY} AND regexp_full_match(value, {_NUMBER})
+),
+q AS (
+  SELECT station_id, element, month(obs_date) AS m, quantile_disc(v, 0.25) AS q1, quantile_disc(v, 0.75) AS q3
+  FROM r GROUP BY ALL
+)
+SELECT src_file, line_no, r.station_id, obs_date, r.element, CAST(v AS DOUBLE) AS value,
+       CAST(q1 - 3 * (q3 - q1) AS DOUBLE) AS low, CAST(q3 + 3 * (q3 - q1) AS DOUBLE) AS high
+FROM r JOIN q ON r.station_id = q.station_id AND r.element = q.element AND month(r.obs_date) = q.m
+WHERE v < q1 - 3 * (q3 - q1) OR v > q3 + 3 * (q3 - q1)
+"""
+
 
 # ---------------------------------------------------------------- raw feed text
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, links, ranking, related
+from tessera.operators import graph, links, ranking, related, text
 from tessera.operators.link_store import LinkGraphStore
 from tessera.operators.rank_store import RankStore
 from tessera.session import ensure_checkpoint_dir, session_conf, work_dir
@@ -18,7 +18,7 @@ KEYS = ("dump_file", "line_no")
 PAGES_PER_BATCH = 512
 
 
-def parsed_pages(spark: SparkSession, data_dir: str, lenient: bool = False) -> DataFrame:
+def parsed_pages(spark: SparkSession, data_dir: str, lenient: bool = False, with_text: bool = False) -> DataFrame:
     """Every record validated, with its container links, materialised once.
 
     The parse is the expensive Python step, and several outputs (edges,
@@ -30,7 +30,7 @@ def parsed_pages(spark: SparkSession, data_dir: str, lenient: bool = False) -> D
     # Pages can be hundreds of kilobytes: small Arrow batches keep the
     # parser's memory per task bounded.
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGES_PER_BATCH)}):
-        return links.parse_pages(dump, KEYS, lenient).checkpoint(eager=True)
+        return links.parse_pages(dump, KEYS, lenient, with_text).checkpoint(eager=True)
 
 
 @dataclass
@@ -236,3 +236,25 @@ def page_rank_restart(spark: SparkSession, data_dir: str, stop_after: int = 3, i
     first.start(g.vertices, g.edges)
     first.run(stop_after)
     return RankStore(spark, folder).run(iterations).select("page", "rank")
+
+
+# ---------------------------------------------------------------- search
+
+def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the search index under the shared folder and return it."""
+    return run_page_search_index(spark, data_dir, work_dir(spark, "page_search_index"))
+
+
+def run_page_search_index(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """For every word of the article texts, write the pages that hold it, highest rank first: ``(word, page, count, rank)``.
+
+    The files follow the order of words and ranks, so a search reads few of them, and a word that
+    stands on every page is spread over several.
+    """
+    parsed = parsed_pages(spark, data_dir, with_text=True)
+    g = build_graph(parsed)
+    words = text.word_count_by(parsed.where("accepted"), "page", "text")
+    index = words.join(graph.pagerank(g.vertices, g.edges).select("page", "rank"), "page").select("word", "page", "count", "rank")
+    order = [F.col("word"), F.col("rank").desc(), F.col("page")]
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -71,10 +71,33 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words making up at least 0.1% of all tokens, with their counts."""
+    """Words making up at least 0.1% of all tokens, with estimated counts."""
     return text.frequent_words(corpus(spark, data_dir), share=0.001)
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set phrases: neighbouring words that stand together more often than chance explains."""
+    return text.collocations(corpus(spark, data_dir))
+
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH w AS (SELECT list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda x: x <> '') AS w FROM corpus_lines),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1),
+c AS (SELECT p[1] AS first, p[2] AS second, CAST(count(*) AS BIGINT) AS count FROM p GROUP BY ALL),
+t AS (
+  SELECT first, second, count, CAST(count AS DOUBLE) AS o, CAST(sum(count) OVER (PARTITION BY first) AS DOUBLE) AS a,
+         CAST(sum(count) OVER (PARTITION BY second) AS DOUBLE) AS b, CAST(sum(count) OVER () AS DOUBLE) AS n
+  FROM c
+)
+SELECT first, second, count,
+       2 * (o * ln(o * n / (a * b))
+            + CASE WHEN a > o THEN (a - o) * ln((a - o) * n / (a * (n - b))) ELSE 0 END
+            + CASE WHEN b > o THEN (b - o) * ln((b - o) * n / ((n - a) * b)) ELSE 0 END
+            + CASE WHEN n - a - b + o > 0 THEN (n - a - b + o) * ln((n - a - b + o) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+FROM t WHERE o * n > a * b
+"""
+
+
 def _sum_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classify
-from tessera.plans.classify import train_forest
+from tessera.plans.classify import saved_forest
 from tessera.session import work_dir
 from tessera.sources.features import parse_feature_lines
 from tessera.sources.tables import stream_table
@@ -36,8 +36,7 @@ def start_forest_scoring_stream(
 
 
 def score_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the forest, then score ``score_rows`` as a stream."""
+    """Score ``score_rows`` as a stream with the saved forest."""
     out = work_dir(spark, "score_rows_stream")
-    classify.save_forest(train_forest(spark, data_dir), f"{out}/model")
-    start_forest_scoring_stream(spark, data_dir, f"{out}/model", out).awaitTermination()
+    start_forest_scoring_stream(spark, data_dir, saved_forest(spark, data_dir), out).awaitTermination()
     return spark.read.parquet(f"{out}/predictions").select("file_name", "line_no", "prediction")

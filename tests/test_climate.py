@@ -11,6 +11,7 @@ from tests.oracle import assert_matches
 
 SQL_BACKED = [
     "station_daily_table", "station_monthly_anomalies", "station_temperature_trend", "feed_text_station_means",
+    "heat_waves", "suspect_readings",
 ]
 
 
@@ -73,3 +74,20 @@ def test_yearly_report_sets_unreadable_lines_aside(spark, sf001, scratch):
     feed = plans.feed_text(spark, sf001)
     assert feed.count() == sum(bad.values()) + feed.where(weather.rejection_reason(feed).isNull()).count()
     assert set(bad) == {"short", "bad_date", "bad_value"}
+
+
+def test_heat_waves_end_at_cool_and_missing_days(spark):
+    days = [("0130", 300), ("0131", 310), ("0201", 305), ("0202", 299), ("0203", 400), ("0204", 400), ("0206", 400)]
+    feed = deliveries(spark, [("A", f"2000{d}", "TMAX", str(t), 1) for d, t in days])
+    rows = [tuple(r) for r in climate.heat_waves(climate.daily_table(feed)).collect()]
+    assert rows == [("A", date(2000, 1, 30), date(2000, 2, 1), 3, 310.0)]
+
+
+def test_suspect_readings_are_divided_from_the_rest(spark, scratch):
+    values = ["10", "11", "12", "13", "19", "19.0000001", "4", "-9999", "1" + "0" * 40]
+    feed = deliveries(spark, [("A", f"200001{i + 1:02d}", "TMIN", v, 1) for i, v in enumerate(values)])
+    feed.unionByName(feed).write.parquet(f"{scratch}/readings.parquet")
+    bad = plans.run_suspect_readings(spark, scratch, f"{scratch}/out").collect()
+    # Nine values: the third is 10, the seventh 19.
+    assert {(r.value, r.low, r.high) for r in bad} == {(-9999.0, -17.0, 46.0), (1e40, -17.0, 46.0)}
+    assert spark.read.parquet(f"{scratch}/out/suspect=false").count() == 7

@@ -283,3 +283,24 @@ def test_click_distances_match_a_breadth_first_search(spark, sf001, sf001_graph)
     assert got == {v: clicks.get(v) for v in vertices}
     unknown = plans.click_distances(spark, sf001, start="No such page").collect()
     assert len(unknown) == len(vertices) and all(r.clicks is None for r in unknown)
+
+
+def test_search_index_reads_only_article_text(spark, scratch):
+    # Pages made up for the test.
+    doctype = '<!DOCTYPE html PUBLIC "-//W3C//DTD XHTML 1.0 Strict//EN" "x.dtd">'
+    pages = [
+        f'A:{doctype}<html>menu<div id="bodyContent">red<b>fox</b> the&nbsp;the<!-- hidden -->end<![CDATA[ing <i>]]><div id="bodycontent">once</div></div>foot</html>',
+        'A:<html><div id="bodyContent">the R & D &amp; <a href="./B.html" title="no">fox,</a></div></html>',
+        'B:<html><div id="bodyContent"><a href="./A.html"/> </div></html>',
+        'C:<html><div id="bodyContent">the <a href="./A.html"/></div></html>',
+        'X:<html><div id="bodyContent">the<br></div></html>',
+    ]
+    rows = [("f", i, p) for i, p in enumerate(pages)]
+    spark.createDataFrame(rows, "dump_file STRING, line_no BIGINT, record STRING").write.parquet(f"{scratch}/page_dump.parquet")
+    index = plans.run_page_search_index(spark, scratch, f"{scratch}/index").collect()
+    ranks = {r.page: r["rank"] for r in plans.page_ranks_all(spark, scratch).collect()}
+    assert all(r["rank"] == ranks[r.page] for r in index)
+    assert {(r.word, r.page): r["count"] for r in index} == {
+        ("red", "A"): 1, ("fox", "A"): 1, ("the", "A"): 3, ("ending", "A"): 1, ("<i>", "A"): 1, ("once", "A"): 1,
+        ("R", "A"): 1, ("&", "A"): 2, ("D", "A"): 1, ("fox,", "A"): 1, ("the", "C"): 1}
+    assert [r.page for r in index if r.word == "the"] == ["A", "C"]

@@ -3,7 +3,7 @@ import pytest
 from tessera.operators import text
 from tessera.plans import text as plans
 from tessera.streaming import text as streams
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, duckdb_rows
 
 
 def lines(spark, values):
@@ -34,6 +34,22 @@ def test_matches_reference_sql(spark, request, name, sql, folder):
     assert_matches(getattr(plans, name)(spark, data), data, getattr(plans, sql))
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_collocations_match_reference_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    got = {tuple(r)[:3]: r.score for r in plans.word_collocations(spark, data).collect()}
+    want = {r[:3]: r[3] for r in duckdb_rows(data, plans.WORD_COLLOCATIONS_SQL)[1]}
+    # The terms of a small score nearly cancel out, so it has fewer right digits in the SQL.
+    assert got and got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
+
+
+def test_collocations_stay_within_lines(spark):
+    found = text.collocations(lines(spark, ["of the", "of the x", "x", "", "a a a"]))
+    # Five pairs: of the (2), the x, a a (2).
+    assert {(r["first"], r["second"]): r["count"] for r in found.collect()} == {("of", "the"): 2, ("the", "x"): 1, ("a", "a"): 2}
+
+
 def test_counts_sum_to_token_total(spark, sf001):
     corpus = plans.corpus(spark, sf001)
     total = text.word_count(corpus).agg({"count": "sum"}).first()[0]
