@@ -81,6 +81,7 @@ class PieceModel:
         #: Whether words can be encoded one by one.
         self.by_word = not self.charsmap and not self.single_spaces and self.dummy_prefix and not any(
             MARK in p.lstrip(MARK) or ("\n" in p and p != "\n") for p in text)
+        self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(self.pieces) if kind == BYTE}
         #: Bytes of every piece in a decoded text; control pieces leave nothing.
         self.plain = [
             bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL
@@ -88,13 +89,35 @@ class PieceModel:
             for p, _, kind in self.pieces
         ]
 
+    def _scored(self) -> list[tuple[str, float]]:
+        """Unigram pieces with their scores.
+
+        Only normal and user-defined pieces may match a text. The others get a space in front, which no
+        normalised text holds. User-defined pieces win over all splits of the same characters.
+        """
+        best = max((s for _, s, kind in self.pieces if kind == NORMAL), default=0.0)
+        return [
+            (p, s) if kind == NORMAL else (p, len(p.encode()) * best - 0.1) if kind == USER_DEFINED else (" " + p, 0.0)
+            for p, s, kind in self.pieces
+        ]
+
+    def encode(self, tokenizer, batch: list[str]) -> list[list[int]]:
+        """Ids of texts; characters that a unigram model doesn't know become the ids of their bytes."""
+        if self.kind == BPE or not self.byte_fallback:
+            return [e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        return [
+            [j for i, token in zip(e.ids, e.tokens) for j in ([self.bytes[b] for b in token.encode()] if i == self.unknown else [i])]
+            if self.unknown in e.ids else e.ids
+            for e in tokenizer.encode_batch(batch, add_special_tokens=False)
+        ]
+
     def tokenizer(self, normalise: bool = True):
         """The model for whole texts, or without its normaliser for words that carry their marks."""
         from tokenizers import Tokenizer, decoders, models, normalizers
 
         vocabulary = {p: i for i, (p, _, _) in enumerate(self.pieces)}
         if self.kind == UNIGRAM:
-            model = models.Unigram([(p, s) for p, s, _ in self.pieces], self.unknown, self.byte_fallback)
+            model = models.Unigram(self._scored(), self.unknown, False)
         else:
             usable = {p for p, _, kind in self.pieces if kind == NORMAL}
             merges = [
@@ -108,7 +131,7 @@ class PieceModel:
         if normalise:
             steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
             if self.single_spaces:
-                steps += [normalizers.Strip(), normalizers.Replace(re_pattern(" {2,}"), " ")]
+                steps += [normalizers.Replace(re_pattern(p), by) for p, by in ((r"\A +", ""), (rf"[ {MARK}]+\z", ""), (" {2,}", " "))]
             steps += [normalizers.Prepend(MARK)] if self.dummy_prefix else []
             built.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
         built.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), decoders.Strip(" ", 1, 0)])
@@ -138,19 +161,18 @@ class PieceEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember ids of words, and whether the reference library gives the same ones."""
-        own = self.words.encode_batch_fast([w.replace(" ", MARK) for w in words], add_special_tokens=False)
+        own = self.model.encode(self.words, [w.replace(" ", MARK) for w in words])
         # A text gets a mark in front; words that begin with a space bring it themselves.
         same = self.reference.encode([w[1:] if w[0] == " " else "\n" + w for w in words], num_threads=1)
         lone = [self.reference.piece_to_id(MARK)]  # of an empty text the library makes no piece at all
-        for word, found, expected in zip(words, own, same):
-            ids = found.ids
+        for word, ids, expected in zip(words, own, same):
             self.known[word] = (array("i", ids).tobytes(), ids == (lone if word == " " else expected if word[0] == " " else expected[self.first + 1 :]))
 
     def encode(self, batch: list[str]) -> list[tuple[bytes, int]]:
         """For each text its ids as 32-bit integers, and how many of its words the reference library encodes differently."""
         if not self.model.by_word:
-            own = self.whole.encode_batch_fast(batch, add_special_tokens=False)
-            return [(np.array(a.ids, np.int32).tobytes(), int(a.ids != b)) for a, b in zip(own, self.reference.encode(batch, num_threads=1))]
+            own = self.model.encode(self.whole, batch)
+            return [(np.array(a, np.int32).tobytes(), int(a != b)) for a, b in zip(own, self.reference.encode(batch, num_threads=1))]
         if len(self.known) > self.LIMIT:
             self.known.clear()
         words = [self._WORDS.findall(" " + x) if x else [] for x in batch]

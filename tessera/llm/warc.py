@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import create_file, open_file, small, texts
@@ -23,6 +23,7 @@ from tessera.session import work_dir
 PIECE = 1 << 18
 #: A file is closed once it holds this many bytes.
 FILE_BYTES = 1 << 30
+SHARES = 1024
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -131,13 +132,16 @@ def read_records(source, keep_payload: bool = False) -> Iterator[dict]:
 
 def with_first_copy(pages: DataFrame, key: str, payload: str, least_bytes: int) -> DataFrame:
     """Add ``digest`` and ``refers_to``: the smallest key among pages with the same payload, null on that page
-    itself, on pages without copies and on payloads below ``least_bytes``."""
-    hashed = pages.withColumn("digest", F.sha2(F.col(payload).cast("binary"), 256))
-    first = (
-        hashed.where(F.octet_length(payload) >= least_bytes).groupBy("digest")
-        .agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("digest", "first")
-    )
-    return hashed.join(first, "digest", "left").withColumn("refers_to", F.when(~F.col(key).eqNullSafe(F.col("first")), F.col("first"))).drop("first")
+    itself, on pages without copies and on payloads below ``least_bytes``.
+
+    Pages with the same payload are dealt to ``SHARES`` shares by key, so no task gets all copies of a page that is everywhere.
+    """
+    hashed = pages.withColumn("digest", F.sha2(F.col(payload).cast("binary"), 256)).withColumn("share", F.pmod(F.xxhash64(key), F.lit(SHARES)))
+    shares = hashed.where(F.octet_length(payload) >= least_bytes).groupBy("digest", "share").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("copies"))
+    same = Window.partitionBy("digest")
+    first = shares.select("digest", "share", F.min("first").over(same).alias("first"), F.sum("copies").over(same).alias("copies"))
+    joined = hashed.join(first.where("copies > 1").drop("copies"), ["digest", "share"], "left")
+    return joined.withColumn("refers_to", F.when(~F.col(key).eqNullSafe(F.col("first")), F.col("first"))).drop("first", "share")
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", html: str = "html", url: str = "url",
