@@ -142,14 +142,11 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
     )
 
 
-def step(
-    edges: DataFrame, ranks: DataFrame, n_vertices: int, alpha: float = ALPHA, keep_previous: bool = False
-) -> DataFrame:
+def step(edges: DataFrame, ranks: DataFrame, n_vertices: int, alpha: float = ALPHA) -> DataFrame:
     """One PageRank update with dangling mass spread evenly over all vertices.
 
-    ``r'(v) = alpha/N + (1 - alpha) * (D/N + inflow(v))``. With
-    ``keep_previous`` the old rank rides along as ``previous``. A graph
-    without vertices stays empty.
+    ``r'(v) = alpha/N + (1 - alpha) * (D/N + inflow(v))``. A graph without
+    vertices stays empty.
     """
     n_vertices = max(1, n_vertices)
     mass = F.broadcast(dangling_mass(ranks))
@@ -157,8 +154,7 @@ def step(
     new_rank = F.lit(alpha / n_vertices) + F.lit(1.0 - alpha) * (
         F.col("dangling_mass") / F.lit(float(n_vertices)) + F.coalesce(F.col("inflow"), F.lit(0.0))
     )
-    previous = [F.col("rank").alias("previous")] if keep_previous else []
-    return joined.select("page", "out_degree", new_rank.alias("rank"), *previous)
+    return joined.select("page", "out_degree", new_rank.alias("rank"))
 
 
 def leaky_step(edges: DataFrame, ranks: DataFrame, jump_base: int, alpha: float = ALPHA) -> DataFrame:
@@ -231,35 +227,43 @@ def pagerank_leaky(
     return iterate(start, iterations, lambda i, r: leaky_step(e, r, n_records if i == 1 else n, alpha), on_step)
 
 
-def max_relative_change(ranks: DataFrame) -> float:
-    """Largest ``|rank - previous| / rank`` over the vertices of one step."""
-    change = F.abs(F.col("rank") - F.col("previous")) / F.col("rank")
-    return ranks.agg(F.coalesce(F.max(change), F.lit(0.0))).first()[0]
-
-
 def pagerank_converged(
     vertices: DataFrame,
     edges: DataFrame,
     alpha: float = ALPHA,
     tolerance: float = 1e-10,
     max_iterations: int = 10_000,
+    on_step: Callable[[int, int], None] | None = None,
 ) -> tuple[DataFrame, int]:
-    """Iterate until no rank changes by more than ``tolerance`` relative.
-
-    The update is a contraction with factor ``1 - alpha``, so the distance
-    to the fixed point is below ``tolerance * (1 - alpha) / alpha`` of each
-    rank when the loop stops. Returns the ranks and the number of updates.
+    """PageRank at its fixed point, and the number of updates it took.
+
+    Dangling mass and random jumps reach all vertices alike, so the fixed point is the solution of
+    ``x(v) = 1 + (1 - alpha) * inflow(v)``, scaled to sum to 1. Every vertex starts with 1 and passes on only what it
+    has gained since it last did so; a vertex whose gain is below ``tolerance`` of its rank keeps it for later. So settled
+    vertices send nothing, and the last updates move few rows. Nothing is ever subtracted, which keeps small ranks precise.
+    The gains left over at the end could raise a rank by ``tolerance`` for every link of the walks that reach it, some
+    ``1 / alpha`` on average. ``on_step`` gets the number of each update and how many vertices sent something in it.
     """
     vertices = prepare_vertices(vertices)
     n = vertices.count()
     if n == 0:
         return vertices.select("page", "out_degree", F.lit(0.0).alias("rank")).limit(0), 0
     e = prepare_edges(edges, vertices)
-    ranks = vertices.select("page", "out_degree", F.lit(1.0 / n).alias("rank"))
+    sends = (F.col("out_degree") > 0) & (F.col("gain") > tolerance * F.col("rank"))
+    state = vertices.select("page", "out_degree", F.lit(1.0).alias("rank"), F.lit(1.0).alias("gain"))
     for i in range(1, max_iterations + 1):
-        ranks = _materialise(step(e, ranks.select("page", "out_degree", "rank"), n, alpha, keep_previous=True))
-        if max_relative_change(ranks) <= tolerance:
-            return ranks.select("page", "out_degree", "rank"), i
+        senders = state.where(sends)
+        if on_step is not None:
+            on_step(i, senders.count())
+        passed = inflow(e, senders.select("page", "out_degree", F.col("gain").alias("rank")))
+        new = F.lit(1.0 - alpha) * F.coalesce(F.col("inflow"), F.lit(0.0))
+        state = _materialise(state.join(passed, "page", "left").select(
+            "page", "out_degree", (F.col("rank") + new).alias("rank"),
+            (F.when(sends, F.lit(0.0)).otherwise(F.col("gain")) + new).alias("gain"),
+        ))
+        if state.where(sends).isEmpty():
+            total = state.agg(double_sum("rank")).first()[0]
+            return state.select("page", "out_degree", (F.col("rank") / total).alias("rank")), i
     raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
 
 

@@ -167,6 +167,20 @@ def test_converged_ranks_match_fixed_point(spark, sf001, sf001_graph):
     assert rows[0].iterations >= 1
 
 
+def test_settled_pages_stop_sending(spark):
+    # A chain that ends in a loop of two pages, a page without links, and a page that links to itself and twice to the chain.
+    edges = [*((f"c{i}", f"c{i + 1}") for i in range(6)), ("c6", "c5"), ("hub", "hub"), ("hub", "c0"), ("hub", "c0"), ("c2", "end")]
+    names = sorted({p for e in edges for p in e} | {"alone"})
+    e = spark.createDataFrame(edges, "src string, dst string")
+    vertices = graph.vertex_degrees(spark.createDataFrame([(p,) for p in names], "page string"), e)
+    sent = []
+    ranks, steps = graph.pagerank_converged(vertices, e, tolerance=1e-3, on_step=lambda i, n: sent.append(n))
+    assert {r.page: r.rank for r in ranks.collect()} == pytest.approx(brute_force_ranks(names, edges), rel=1e-2)
+    assert len(sent) == steps and sent[0] == 8 and sent[-1] <= 2 and sent == sorted(sent, reverse=True)
+    nothing, steps = graph.pagerank_converged(vertices.limit(0), e.limit(0))
+    assert nothing.isEmpty() and steps == 0
+
+
 def test_counts_and_top_lists_agree_with_graph(spark, sf001, sf001_graph):
     vertices, edges = sf001_graph
     counts = plans.graph_counts(spark, sf001).first()
