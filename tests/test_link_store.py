@@ -43,6 +43,36 @@ def test_changes_of_each_file(spark, scratch):
     assert edges(store) == Counter([("A", "B"), ("A", "D"), ("B", "B"), ("C", "A")])
 
 
+def test_files_merged_together_change_what_they_change_one_by_one(spark, scratch):
+    rows = [(name, i, record) for name in FILES for i, record in enumerate(FILES[name], 1)]
+    dump = spark.createDataFrame(rows, "dump_file STRING, line_no BIGINT, record STRING")
+    store = LinkGraphStore(spark, f"{scratch}/all")
+    store.merge_files(dump)
+    store.merge_files(dump)
+    assert report(store) == EXPECTED and store.merged == 1
+    late = LinkGraphStore(spark, f"{scratch}/late")
+    late.merge_files(dump.where("dump_file = 'b'"))
+    late.merge_files(dump)
+    assert report(late) == {"b": (3, 0, 0, 3, 0, 3), "a": (0, 0, 2, 0, 0, 3), "c": (0, 0, 0, 0, 0, 3), "d": (0, 1, 2, 1, 0, 4)}
+    assert edges(store) == edges(late) == Counter([("A", "B"), ("A", "D"), ("B", "B"), ("C", "A")])
+
+
+def test_more_dump_files_take_no_more_spark_jobs(spark, scratch):
+    def jobs(n_files):
+        rows = [(f"f{i}", 1, page(f"P{i}", "A", f"P{i - 1}")) for i in range(n_files)]
+        folder = f"{scratch}/{n_files}"
+        spark.createDataFrame(rows, "dump_file STRING, line_no BIGINT, record STRING").write.parquet(f"{folder}/page_dump.parquet")
+        spark.sparkContext.setJobGroup(folder, "merge")
+        try:
+            changes = plans.run_link_graph_changes(spark, folder, f"{folder}/store")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert changes.count() == n_files
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    assert jobs(6) < 1.5 * jobs(2)
+
+
 def test_only_new_texts_are_parsed(spark, scratch):
     store = LinkGraphStore(spark, scratch)
     for name in ("a", "b"):
