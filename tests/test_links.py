@@ -299,6 +299,12 @@ def test_click_distances_match_a_breadth_first_search(spark, sf001, sf001_graph)
     assert len(unknown) == len(vertices) and all(r.clicks is None for r in unknown)
 
 
+def test_link_graph_is_read_without_the_texts(spark, tiny):
+    parsed = plans.parsed_pages(spark, tiny, with_text=True)
+    plan = plans.build_graph(parsed).edges._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<page:string,accepted:boolean,hrefs:array<string>>" in plan
+
+
 def test_search_index_reads_only_article_text(spark, scratch):
     # Pages made up for the test.
     doctype = '<!DOCTYPE html PUBLIC "-//W3C//DTD XHTML 1.0 Strict//EN" "x.dtd">'
