@@ -275,10 +275,13 @@ def train_forest(
     depth: int = 10,
     bins: int = 64,
 ) -> RandomForestClassificationModel:
-    """Binary forest: Gini impurity, √features per split, continuous features."""
+    """Binary forest: Gini impurity, √features per split, continuous features.
+
+    Each row's node in every tree is kept between levels, so no level walks the trees from their roots again.
+    """
     forest = RandomForestClassifier(
         featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=bins,
-        impurity="gini", featureSubsetStrategy="sqrt", seed=seed,
+        impurity="gini", featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True, checkpointInterval=-1,
     )
     return forest.fit(with_vectors(train))
 
@@ -303,6 +306,47 @@ def forest_votes(model: RandomForestClassificationModel, df: DataFrame) -> DataF
     return out.drop("vector", *names)
 
 
+def shallow_forest_votes(model: RandomForestClassificationModel, df: DataFrame, depth: int) -> DataFrame:
+    """``forest_votes`` of the forest that the same training gives with at most ``depth`` levels.
+
+    Trees grow level by level, so that forest is the top of the deeper ``model`` and needs no training of its own.
+    """
+    # Per tree, the children of node i are 2i and 2i + 1; a branch that ends early is continued with its own class.
+    last = 2 ** depth
+    feature = np.zeros((len(model.trees), last), dtype=int)
+    threshold = np.zeros((len(model.trees), last))
+    classes = np.zeros((len(model.trees), last), dtype=int)
+
+    def fill(tree: int, node, at: int) -> None:
+        if at >= last:
+            classes[tree, at - last] = node.prediction()
+        elif node.getClass().getSimpleName() == "LeafNode":
+            levels = depth + 1 - at.bit_length()
+            classes[tree, (at << levels) - last:((at + 1) << levels) - last] = node.prediction()
+        else:
+            feature[tree, at], threshold[tree, at] = node.split().featureIndex(), node.split().threshold()
+            fill(tree, node.leftChild(), 2 * at)
+            fill(tree, node.rightChild(), 2 * at + 1)
+
+    for i, tree in enumerate(model.trees):
+        fill(i, tree._java_obj.rootNode(), 1)
+
+    @F.pandas_udf("double")
+    def votes(features: pd.Series) -> pd.Series:
+        x = np.stack(features)
+        rows, total = np.arange(len(x)), np.zeros(len(x))
+        for f, t, c in zip(feature, threshold, classes):
+            at = np.ones(len(x), dtype=int)
+            for _ in range(depth):
+                at = 2 * at + ~(x[rows, f[at]] <= t[at])
+            total += c[at - last]
+        return pd.Series(total)
+
+    return df.withColumn("votes", votes("features")).withColumn(
+        "prediction", (F.col("votes") * 2 > F.lit(len(model.trees))).cast("int")
+    )
+
+
 def forest_soft_scores(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
     """Add ``score`` (mean over trees of the leaf share of class 1) and ``prediction``.
 

@@ -341,33 +341,42 @@ def run_forest_tuning(
     trees: tuple[int, ...] = (10, 40),
     depths: tuple[int, ...] = (5, 10),
     folds: int = 5,
-    parallel: int = 5,
+    parallel: int = 3,
 ) -> DataFrame:
     """Choose trees and depth by cross-validation, then train on all rows and save to ``<out_dir>/model``.
 
     Rows are dealt to folds by a hash of their features, so copies of a row
     stay together and every setting sees the same folds. The best share of
     right held-out predictions wins, ties to fewer trees, then less depth.
-    ``parallel`` trainings run at a time.
+    A fold's forests of one size are trained once, to the greatest depth; the
+    shallower ones are its top levels. ``parallel`` trainings run at a time,
+    each with its own copy of the rows in memory.
     """
     rows = accepted(spark, data_dir, "train_rows").withColumn(
         "fold", F.pmod(F.xxhash64("features"), F.lit(folds))
     ).select("features", "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = rows.count()
-        settings = [(n_trees, depth) for n_trees in trees for depth in depths]
-
-        def held_out(task: tuple[tuple[int, int], int]) -> int:
-            (n_trees, depth), fold = task
-            model = classify.train_forest(rows.where(F.col("fold") != fold), SEED, n_trees, depth)
-            scored = classify.forest_votes(model, rows.where(F.col("fold") == fold))
-            return scored.where(F.col("prediction") == F.col("label")).count()
+        deepest = max(depths)
+
+        def held_out(task: tuple[int, int]) -> list[int]:
+            fold, n_trees = task
+            model = classify.train_forest(rows.where(F.col("fold") != fold), SEED, n_trees, deepest)
+            tested = rows.where(F.col("fold") == fold)
+            scored = [
+                classify.forest_votes(model, tested) if depth == deepest else classify.shallow_forest_votes(model, tested, depth)
+                for depth in depths
+            ]
+            return [s.where(F.col("prediction") == F.col("label")).count() for s in scored]
 
         # A single training leaves executors idle between its many short steps.
-        tasks = [(s, fold) for s in settings for fold in range(folds)]
+        tasks = [(fold, n_trees) for fold in range(folds) for n_trees in trees]
         with ThreadPoolExecutor(parallel) as pool:
-            right = list(pool.map(inheritable_thread_target(spark)(held_out), tasks))
-        results = [(*s, sum(right[i * folds:(i + 1) * folds]) / n) for i, s in enumerate(settings)]
+            right = dict(zip(tasks, pool.map(inheritable_thread_target(spark)(held_out), tasks)))
+        results = [
+            (n_trees, depth, sum(right[fold, n_trees][i] for fold in range(folds)) / n)
+            for n_trees in trees for i, depth in enumerate(depths)
+        ]
         best = min(results, key=lambda r: (-r[2], r[0], r[1]))
         classify.save_forest(classify.train_forest(rows, SEED, best[0], best[1]), f"{out_dir}/model")
     finally:

@@ -175,6 +175,22 @@ def test_tuning_saves_the_forest_it_chose(spark, tiny, scratch):
     assert len(classify.load_forest(f"{scratch}/model").trees) == best[0].n_trees
 
 
+def test_tuning_trains_each_fold_once_per_forest_size(spark, tiny, scratch, monkeypatch):
+    trained, train = [], classify.train_forest
+    monkeypatch.setattr(classify, "train_forest", lambda rows, seed, trees, depth: trained.append((trees, depth)) or train(rows, seed, trees, depth))
+    plans.run_forest_tuning(spark, tiny, scratch, trees=(2, 3), depths=(1, 2), folds=2)
+    assert sorted(trained[:-1]) == [(2, 2)] * 2 + [(3, 2)] * 2  # the last one is the chosen forest
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5])
+def test_top_of_a_deep_forest_is_the_shallow_forest(spark, sf001, depth):
+    rows = plans.accepted(spark, sf001, "train_rows")
+    valid = plans.accepted(spark, sf001, "validation_rows")
+    top = classify.shallow_forest_votes(classify.train_forest(rows, trees=7, depth=10), valid, depth)
+    alone = classify.forest_votes(classify.train_forest(rows, trees=7, depth=depth), valid)
+    assert sorted(map(tuple, top.collect())) == sorted(map(tuple, alone.collect()))
+
+
 @pytest.mark.parametrize("rows", [
     [(1.0, [1.0, 0.0])],
     [(1.0, [3.0, 1.0]), (0.0, [-3.0, 1.0])] * 4,  # separable
